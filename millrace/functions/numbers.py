@@ -33,7 +33,7 @@ def normalize_decimal(c: Column | str) -> Column:
     """
     raw = col_of(c)
     v = F.replace(strip_ws(raw), F.lit(","), F.lit(""))
-    parsed = F.when(v.rlike(_DECIMAL), F.try_cast(v, PARSED))
+    parsed = F.when(v.rlike(_DECIMAL), v.try_cast(PARSED))
     given = raw.isNotNull() & (raw != "")
     return F.struct(
         parsed.alias("value"),
@@ -44,7 +44,7 @@ def normalize_decimal(c: Column | str) -> Column:
 def plain_decimal(c: Column | str, type_name: str) -> Column:
     """A number written plainly (no separators, no padding) cast to ``type_name``, else NULL."""
     v = col_of(c)
-    return F.when(v.rlike(_DECIMAL), F.try_cast(F.try_cast(v, PARSED), type_name))
+    return F.when(v.rlike(_DECIMAL), v.try_cast(PARSED).try_cast(type_name))
 
 
 def fits(value: Column, precision: int, scale: int) -> Column:
