@@ -12,9 +12,18 @@ results do not depend on when a job runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from .catalog import read_table
+from pyspark.sql import functions as F
+
+from . import functions as fn
+from .catalog import FACT_TABLE, Store, layered_store, read_table
+from .functions import ts_lit
+from .operators import documents as docs_op
+from .operators import loaders as loaders_op
+from .operators import normalize as norm_op
+from .plans import ingestion
 from .plans import questions as q
+from .session import new_work_dir
+from .sources import listing, registry
 
 # Reference clocks of the reports.
 AS_OF = "2025-01-01 00:00:00"
@@ -141,3 +150,339 @@ def browse_table(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "doc_registry"), _t(spark, data_dir, "run_log"),
         _t(spark, data_dir, "inspection_facts"), _t(spark, data_dir, "ncr_facts"),
     )
+
+
+# ---------------------------------------------------------------- cleaning
+
+def _rows(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return _t(spark, data_dir, f"{kind}_rows")
+
+
+def _store(spark: SparkSession, data_dir: str, label: str) -> Store:
+    """A fresh writable store layered over ``data_dir``, under the checkpoint folder."""
+    return layered_store(spark, data_dir, new_work_dir(spark, label))
+
+
+def clean_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _rows(spark, data_dir, "inspection")
+    return rows.select("file_path", "row_num", fn.clean_string("supplier", 200).alias("supplier"))
+
+
+def normalize_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = fn.normalize_date("inspection_date")
+    return _rows(spark, data_dir, "inspection").select(
+        "file_path", "row_num", r["value"].alias("inspection_date"), r["error"].alias("error")
+    )
+
+
+def normalize_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = fn.normalize_datetime("opened_at")
+    return _rows(spark, data_dir, "ncr").select(
+        "file_path", "row_num", r["value"].alias("opened_at"), r["error"].alias("error")
+    )
+
+
+def normalize_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = fn.normalize_decimal("measurement_value")
+    return _rows(spark, data_dir, "inspection").select(
+        "file_path", "row_num", r["value"].alias("value"), r["error"].alias("error")
+    )
+
+
+def normalize_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = fn.normalize_unit("measurement_value", "measurement_unit")
+    return _rows(spark, data_dir, "inspection").select(
+        "file_path", "row_num", r["value"].alias("measurement_value"), r["unit"].alias("measurement_unit"),
+        r["error"].alias("error"),
+    )
+
+
+def normalize_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = fn.normalize_result("result")
+    return _rows(spark, data_dir, "inspection").select(
+        "file_path", "row_num", r["value"].alias("result"), r["error"].alias("error")
+    )
+
+
+def normalize_ncr_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = fn.normalize_ncr_status("status")
+    return _rows(spark, data_dir, "ncr").select(
+        "file_path", "row_num", r["value"].alias("status"), r["error"].alias("error")
+    )
+
+
+def normalize_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = fn.normalize_severity("severity")
+    return _rows(spark, data_dir, "ncr").select(
+        "file_path", "row_num", r["value"].alias("severity"), r["error"].alias("error")
+    )
+
+
+def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    return norm_op.validate_required(_rows(spark, data_dir, "inspection"))
+
+
+def normalize_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return norm_op.normalize_inspections(_rows(spark, data_dir, "inspection"))
+
+
+def normalize_ncrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return norm_op.normalize_ncrs(_rows(spark, data_dir, "ncr"))
+
+
+def normalize_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return norm_op.normalize_maintenance(_rows(spark, data_dir, "maintenance"))
+
+
+def resolve_inspection_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return norm_op.resolve_inspection_links(_rows(spark, data_dir, "ncr"), _t(spark, data_dir, "inspection_facts"))
+
+
+def _clean_records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        "inspection": loaders_op.inspection_records(_rows(spark, data_dir, "inspection")),
+        "ncr": loaders_op.ncr_records(_rows(spark, data_dir, "ncr"), _t(spark, data_dir, "inspection_facts")),
+        "maintenance": loaders_op.maintenance_records(_rows(spark, data_dir, "maintenance")),
+    }
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing row split into valid and rejected by the store's rules."""
+    parts = [
+        r.select("file_path", "row_num", "kind", F.col("error").isNull().alias("valid"), "error")
+        for r in _clean_records(spark, data_dir).values()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = [loaders_op.rejects(r).drop("document_id") for r in _clean_records(spark, data_dir).values()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select("file_path", "row_num", "kind", "error")
+
+
+# ---------------------------------------------------------------- loads
+
+def _load(spark: SparkSession, data_dir: str, kind: str, mode: str) -> DataFrame:
+    """Load one kind's landing rows into a store over ``data_dir``; return the per-file summary."""
+    store = _store(spark, data_dir, f"load-{kind}-{mode}")
+    rows = _rows(spark, data_dir, kind)
+    stored = store.table(FACT_TABLE[kind])
+    if mode == "clean":
+        if kind == "inspection":
+            records = loaders_op.inspection_records(rows)
+        elif kind == "ncr":
+            records = loaders_op.ncr_records(rows, store.table("inspection_facts"))
+        else:
+            records = loaders_op.maintenance_records(rows)
+        records = records.checkpoint()
+        new = loaders_op.first_valid_new(records, stored, kind)
+    else:
+        if kind == "inspection":
+            records = loaders_op.inspection_records_raw(rows, stored)
+        elif kind == "ncr":
+            records = loaders_op.ncr_records_raw(rows, stored, store.table("inspection_facts"))
+        else:
+            records = loaders_op.maintenance_records_raw(rows, stored)
+        records = records.checkpoint()
+        new = loaders_op.raw_new(records, kind)
+    batch = ingestion.Batch()
+    store.append(FACT_TABLE[kind], ingestion._facts(new, kind, batch).checkpoint())
+    store.append("rejects", loaders_op.rejects(records).withColumn("batch_id", F.lit(batch.batch_id)))
+    summary = loaders_op.load_summary(records, 10 if mode == "clean" else 5).checkpoint()
+    cols = ["file_path", "rows_attempted", "rows_succeeded", "rows_failed", "status"]
+    return summary.select(*cols, *(["error"] if mode == "clean" else []))
+
+
+def load_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "inspection", "clean")
+
+
+def load_ncrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "ncr", "clean")
+
+
+def load_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "maintenance", "clean")
+
+
+def load_inspections_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "inspection", "raw")
+
+
+def load_ncrs_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "ncr", "raw")
+
+
+def load_maintenance_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "maintenance", "raw")
+
+
+def append_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inspection rows a load appends: first valid row per new key; appended once."""
+    store = _store(spark, data_dir, "append-if-absent")
+    records = loaders_op.inspection_records(_rows(spark, data_dir, "inspection")).checkpoint()
+    new = loaders_op.first_valid_new(records, store.table("inspection_facts"), "inspection").checkpoint()
+    store.append("inspection_facts", ingestion._facts(new, "inspection", ingestion.Batch()))
+    return new.select("inspection_id", "file_path", "row_num")
+
+
+# ---------------------------------------------------------------- files and registry
+
+def scan_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing.scan_folder(_t(spark, data_dir, "landing_files"))
+
+
+def _all_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = ["file_path", "filename", "file_size_bytes", "checksum", "arrived_at"]
+    return _t(spark, data_dir, "landing_files").select(*cols).unionByName(
+        _t(spark, data_dir, "doc_texts").select(*cols)
+    )
+
+
+def file_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _all_files(spark, data_dir).select("file_path", listing.file_kind(F.col("filename")).alias("kind"))
+
+
+def route_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "landing_files").select("file_path", listing.route_csv("filename").alias("record_kind"))
+
+
+def file_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded SHA-256 digest of every landed file, with a shape check of the digest."""
+    return _all_files(spark, data_dir).select(
+        "file_path", F.lit("sha256").alias("algorithm"), "checksum",
+        F.coalesce(F.col("checksum").rlike(r"\A[0-9a-f]{64}\z"), F.lit(False)).alias("well_formed"),
+    )
+
+
+def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed CSV file: its header fields and the span of its numbered records."""
+    files = _t(spark, data_dir, "landing_files")
+    cols = ["file_path", "row_num"]
+    recs = (
+        _rows(spark, data_dir, "inspection").select(*cols)
+        .unionByName(_rows(spark, data_dir, "ncr").select(*cols))
+        .unionByName(_rows(spark, data_dir, "maintenance").select(*cols))
+        .groupBy(F.col("file_path").alias("_rp"))
+        .agg(F.count(F.lit(1)).alias("records"), F.min("row_num").alias("first_row"), F.max("row_num").alias("last_row"))
+    )
+    return files.join(recs, files["file_path"] == recs["_rp"], "left").select(
+        "file_path", F.split(F.coalesce("header", F.lit("")), ",").alias("fields"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"), "first_row", "last_row",
+    )
+
+
+def pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extraction results per document: text or the reason it failed."""
+    d = _t(spark, data_dir, "doc_texts")
+    return d.select(
+        "file_path", "text", F.col("extract_error").alias("error"),
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        (F.size(F.split(F.coalesce("text", F.lit("")), "\n")) - 1).cast("long").alias("n_lines"),
+        F.col("text").isNotNull().alias("ok"),
+    )
+
+
+def register_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, data_dir, "register")
+    files = _t(spark, data_dir, "landing_files")
+    order = F.struct("arrived_at", "file_path")
+    outcomes = registry.register_documents(files, store.table("doc_registry"), order).checkpoint()
+    store.append("doc_registry", registry.registry_rows(files, outcomes, "CSV"))
+    return outcomes.select("file_path", "document_id", "outcome")
+
+
+def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record a PENDING retry run for every document whose latest run failed."""
+    store = _store(spark, data_dir, "record-runs")
+    runs = _t(spark, data_dir, "run_log").where(F.col("document_id").isNotNull())
+    latest = runs.groupBy("document_id").agg(
+        F.max_by(F.struct("stage", "status"), F.struct("started_at", "run_id")).alias("_last")
+    )
+    retry = latest.where(F.col("_last.status").isin("FAILED", "PARTIAL")).select(
+        F.col("document_id").alias("file_path"), "document_id", F.lit("PENDING").alias("status"),
+    )
+    batch = ingestion.Batch()
+    out = registry.record_runs(retry, batch.batch_id, "RECEIVE", ts_lit(RUNS_AS_OF)).checkpoint()
+    store.append("run_log", out)
+    return out
+
+
+# ---------------------------------------------------------------- documents
+
+def text_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return docs_op.text_gate(_t(spark, data_dir, "doc_texts"))
+
+
+def classify_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    return docs_op.classify_document(_t(spark, data_dir, "doc_texts"))
+
+
+def extract_ncrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return docs_op.extract_ncrs(_t(spark, data_dir, "doc_texts"), ts_lit(AS_OF)).select(
+        "ncr_id", "file_path", "site", "supplier", "part_number", "severity", "status", "description", "opened_at"
+    )
+
+
+def extract_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return docs_op.extract_inspections(_t(spark, data_dir, "doc_texts")).select(
+        "inspection_id", "file_path", "site", "part_number", "part_description", "supplier", "inspector",
+        "inspection_date", "result", "measurement_value", "spec_min", "spec_max",
+    )
+
+
+def extract_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return docs_op.extract_maintenance(_t(spark, data_dir, "doc_texts")).select(
+        "event_id", "file_path", "site", "machine_id", "machine_description", "event_type", "event_date",
+        "technician", "downtime_hours", "description",
+    )
+
+
+def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, data_dir, "ingest-documents")
+    out = ingestion.ingest_documents(store, _t(spark, data_dir, "doc_texts"), AS_OF)
+    return out.select("file_path", "document_id", "document_type", "success", "rows_attempted", "rows_succeeded", "error")
+
+
+def document_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    receipts = ingest_documents(spark, data_dir)
+    return receipts.agg(
+        F.count(F.lit(1)).alias("total_processed"),
+        F.count_if(F.col("success")).alias("total_success"),
+        F.count_if(~F.col("success")).alias("total_failed"),
+    )
+
+
+# ---------------------------------------------------------------- whole ingestion
+
+RECEIPT = ("file_path", "document_id", "document_type", "status", "rows_attempted", "rows_succeeded",
+           "rows_failed", "error")
+
+
+def _row_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {k: _rows(spark, data_dir, k) for k in ("inspection", "ncr", "maintenance")}
+
+
+def _ingest_folder(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    store = _store(spark, data_dir, f"ingest-csv-{mode}")
+    landing = _t(spark, data_dir, "landing_files")
+    listed = listing.scan_folder(landing).select("file_path")
+    files = landing.join(listed, "file_path", "left_semi")
+    out = ingestion.ingest_csv(store, files, _row_tables(spark, data_dir), mode)
+    return out.select(*RECEIPT)
+
+
+def ingest_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_folder(spark, data_dir, "clean")
+
+
+def ingest_csv_folder_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_folder(spark, data_dir, "raw")
+
+
+def ingest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, data_dir, "ingest-paths")
+    landing = _t(spark, data_dir, "landing_files")
+    texts = _t(spark, data_dir, "doc_texts")
+    paths = landing.select("file_path").unionByName(texts.select("file_path"))
+    return ingestion.ingest_paths(store, paths, landing, texts, _row_tables(spark, data_dir), AS_OF)
