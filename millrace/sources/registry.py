@@ -49,13 +49,14 @@ def register_documents(files: DataFrame, registry: DataFrame, order: Column | No
         "left",
     ).withColumn("_reg_clash", F.col("_rn").isNotNull() & F.lit(refuse_clashes)).drop("_rn", "_rs")
 
-    decided = f.where(F.col("_reg_id").isNotNull() | F.col("_reg_clash")).select(
-        "file_path",
-        F.when(F.col("_reg_id").isNotNull(), F.lit(EXISTING)).otherwise(F.lit(REFUSED)).alias("outcome"),
-        F.when(F.col("_reg_id").isNotNull(), F.col("_reg_id")).alias("document_id"),
+    # A known checksum decides at once. A clash with the registry alone does
+    # not: an earlier file of the batch may still register the same checksum,
+    # which makes the file an existing document rather than a refused one.
+    decided = f.where(F.col("_reg_id").isNotNull()).select(
+        "file_path", F.lit(EXISTING).alias("outcome"), F.col("_reg_id").alias("document_id"),
     )
-    open_ = f.where(F.col("_reg_id").isNull() & ~F.col("_reg_clash")).select(
-        "file_path", "checksum", "_ord", "_ns"
+    open_ = f.where(F.col("_reg_id").isNull()).select(
+        "file_path", "checksum", "_ord", "_ns", "_reg_clash"
     )
     ns = ["_ns"]
     results = [decided.select("file_path", "outcome", "document_id")]
@@ -78,7 +79,7 @@ def register_documents(files: DataFrame, registry: DataFrame, order: Column | No
         head_c = F.col("_foc") == F.col("_ord")
         head_ns = (F.col("_fons") == F.col("_ord")) | F.lit(not refuse_clashes)
         taken = F.coalesce(F.col("_fnc") < F.col("_ord"), F.lit(False))
-        clash = F.coalesce(F.col("_fnns") < F.col("_ord"), F.lit(False))
+        clash = F.col("_reg_clash") | F.coalesce(F.col("_fnns") < F.col("_ord"), F.lit(False))
         outcome = (
             F.when(taken, F.lit(EXISTING))
             .when(clash & head_c, F.lit(REFUSED))
@@ -95,7 +96,7 @@ def register_documents(files: DataFrame, registry: DataFrame, order: Column | No
         new_so_far = new_so_far.unionByName(
             now.where(F.col("outcome") == NEW).select("checksum", "_ns", "_ord")
         ).checkpoint()
-        open_ = x.where(F.col("outcome").isNull()).select("file_path", "checksum", "_ord", "_ns")
+        open_ = x.where(F.col("outcome").isNull()).select("file_path", "checksum", "_ord", "_ns", "_reg_clash")
     else:
         raise RuntimeError("document registration did not settle")
 
