@@ -70,6 +70,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("document_type", STR), ("status", STR), ("rows_attempted", LONG), ("rows_succeeded", LONG),
         ("rows_failed", LONG), ("error", STR), ("message", STR),
     ),
+    # One receipt per path handed to a mixed ingestion (CSV and documents).
+    "path_receipts": _schema(
+        ("batch_id", STR), ("file_path", STR), ("success", T.BooleanType()), ("document_id", STR),
+        ("document_type", STR), ("rows_attempted", LONG), ("rows_succeeded", LONG),
+        ("rows_failed", LONG), ("errors", T.ArrayType(STR)), ("message", STR),
+    ),
 }
 
 # Primary key of each stored table.
@@ -144,6 +150,16 @@ class Store:
     def append(self, name: str, df: DataFrame) -> None:
         conform(df, SCHEMAS[name]).write.mode("append").parquet(self.path(name))
 
+    def append_absent(self, name: str, df: DataFrame, keys: tuple[str, ...]) -> None:
+        """Append the rows of ``df`` whose ``keys`` are not stored yet, so that
+        writing the same rows again (a replayed batch) adds nothing."""
+        stored = self.table(name).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            c = df[k].eqNullSafe(stored[f"_s_{k}"])
+            cond = c if cond is None else cond & c
+        self.append(name, df.join(stored, cond, "left_anti"))
+
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the appended part of ``name`` (the base snapshot stays)."""
         conform(df, SCHEMAS[name]).write.mode("overwrite").parquet(self.path(name))

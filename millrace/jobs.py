@@ -24,6 +24,7 @@ from .plans import ingestion
 from .plans import questions as q
 from .session import new_work_dir
 from .sources import listing, registry
+from . import streaming
 
 # Reference clocks of the reports.
 AS_OF = "2025-01-01 00:00:00"
@@ -486,3 +487,14 @@ def ingest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = _t(spark, data_dir, "doc_texts")
     paths = landing.select("file_path").unionByName(texts.select("file_path"))
     return ingestion.ingest_paths(store, paths, landing, texts, _row_tables(spark, data_dir), AS_OF)
+
+
+def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the arrival notices of ``data_dir`` (CSV listings and document
+    texts) into a fresh store until drained; the receipt of every file."""
+    store = _store(spark, data_dir, "ingest-stream")
+    notices = streaming.arrival_stream(spark, data_dir, "landing_files.parquet", "doc_texts.parquet")
+    progress = new_work_dir(spark, "ingest-stream-progress")
+    query = streaming.ingest_stream(store, notices, _row_tables(spark, data_dir), progress, AS_OF)
+    query.awaitTermination()
+    return streaming.stream_receipts(store)

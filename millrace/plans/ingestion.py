@@ -61,10 +61,17 @@ def _append_runs(store: Store, runs: DataFrame) -> None:
 
 
 def _write_receipts(store: Store, receipts: DataFrame, batch: Batch) -> DataFrame:
-    store.append("receipts", receipts.withColumn("batch_id", F.lit(batch.batch_id)))
+    store.append_absent("receipts", receipts.withColumn("batch_id", F.lit(batch.batch_id)), ("batch_id", "file_path"))
     return store.table("receipts").where(F.col("batch_id") == batch.batch_id).drop("batch_id")
 
 
+def _write_rejects(store: Store, records: DataFrame, batch: Batch) -> None:
+    store.append_absent(
+        "rejects", L.rejects(records).withColumn("batch_id", F.lit(batch.batch_id)),
+        ("batch_id", "file_path", "kind", "row_num"),
+    )
+
+
 # ---------------------------------------------------------------- CSV
 
 def ingest_csv(store: Store, files: DataFrame, rows: dict[str, DataFrame], mode: str = "clean",
@@ -121,7 +128,7 @@ def ingest_csv(store: Store, files: DataFrame, rows: dict[str, DataFrame], mode:
             new = L.raw_new(records, kind)
         new = _facts(new, kind, batch).checkpoint()
         store.append(FACT_TABLE[kind], new)
-        store.append("rejects", L.rejects(records).withColumn("batch_id", F.lit(batch.batch_id)))
+        _write_rejects(store, records, batch)
         summaries.append(L.load_summary(records, max_errors))
 
     summary = summaries[0].unionByName(summaries[1]).unionByName(summaries[2])
@@ -321,7 +328,7 @@ def ingest_paths(store: Store, paths: DataFrame, landing_files: DataFrame, doc_t
         .otherwise(F.col("error"))
     )
     zero = F.lit(0).cast("long")
-    return j.select(
+    out = j.select(
         "file_path",
         F.when(missing, F.lit(False)).otherwise(F.col("success")).alias("success"),
         "document_id",
@@ -332,3 +339,5 @@ def ingest_paths(store: Store, paths: DataFrame, landing_files: DataFrame, doc_t
         F.when(err.isNotNull(), F.array(err)).alias("errors"),
         F.when(missing, err).otherwise(F.col("message")).alias("message"),
     )
+    store.append_absent("path_receipts", out.withColumn("batch_id", F.lit(batch.batch_id)), ("batch_id", "file_path"))
+    return store.table("path_receipts").where(F.col("batch_id") == batch.batch_id).select(*RECEIPT_COLUMNS)
