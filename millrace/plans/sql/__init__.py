@@ -1,24 +1 @@
-"""SQL statements of the questions, for checking results with another engine.
-
-Each ``<name>.sql`` file states in plain SQL (DuckDB dialect) what the
-DataFrame job of the same name returns, with its default parameters, over
-views named after the tables.
-"""
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def names() -> list[str]:
-    return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
-    )
-
-
-def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def all_sql() -> dict[str, str]:
-    return {n: load(n) for n in names()}
+"""SQL statements of the questions computed in this package."""

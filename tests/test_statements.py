@@ -1,5 +1,5 @@
-"""Each question job against its SQL statement run by DuckDB on the same tables,
-row for row and in order."""
+"""Each query that has a SQL statement against that statement run by DuckDB on the
+same tables, row for row, and in order where the statement fixes one."""
 
 import decimal
 import glob
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from millrace import jobs
-from millrace.plans import sql as statements
+from millrace import statements
 
 
 def _norm(v):
@@ -35,6 +35,9 @@ def test_job_matches_sql(spark, views, name):
     folder, con = views
     expected = [tuple(_norm(x) for x in r) for r in con.execute(statements.load(name)).fetchall()]
     got = [tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, folder).collect()]
+    if "ORDER BY" not in statements.load(name).rsplit(")", 1)[-1]:
+        # The statement fixes no order, so neither does the comparison.
+        got, expected = sorted(got, key=repr), sorted(expected, key=repr)
     assert got == expected
 
 
