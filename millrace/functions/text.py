@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space as Python's str.isspace sees it: the Unicode White_Space
-# property plus the four separators U+001C to U+001F.
+# property plus the four separators U+001C to U+001F. As a regex class (for
+# patterns) and as the explicit list of characters (for trimming).
 WS = r"[\s\x1c-\x1f]"
-_STRIP = rf"(?U)\A{WS}+|{WS}+\z"
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: Column | str) -> Column:
@@ -16,8 +21,12 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove white space at both ends (tabs, newlines, U+00A0, U+001C-U+001F, ...)."""
-    return F.regexp_replace(col_of(c), _STRIP, "")
+    """Remove white space at both ends (tabs, newlines, U+00A0, U+001C-U+001F, ...).
+
+    A character-set trim, not a regular expression: it runs in generated code
+    at the cost of a scan from each end.
+    """
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -55,7 +55,9 @@ def missing_fields(df: DataFrame, fields) -> Column:
         F.when(is_blank(_present(df, f)), F.concat(row_prefix(), F.lit(f"Missing required field '{f}'")))
         for f in fields
     ]
-    return F.array_compact(F.array(*msgs))
+    # Removing the NULLs with array_except keeps the order and stays in
+    # generated code; the messages are distinct, so its de-duplication is moot.
+    return F.array_except(F.array(*msgs), F.array(F.lit(None).cast("string")))
 
 
 def validate_required(rows: DataFrame, fields=INSPECTION_REQUIRED) -> DataFrame:
