@@ -53,3 +53,20 @@ def test_pdf_text_joins_pages_and_keeps_bad_files_as_rows(spark):
     assert ok.file_size_bytes == len(good)
     bad = rows["broken.PDF"]
     assert bad.text is None and "not a document" in bad.extract_error
+
+
+def test_ranking_within_a_hot_group_matches_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from millrace.operators.ranking import row_number_within
+
+    # One folder holds most rows; the others are small, and one is NULL.
+    rows = [("hot", f"p{i:05d}") for i in range(3000)] + [("a", f"q{i}") for i in range(7)] + [(None, "z")]
+    df = spark.createDataFrame(rows, "folder string, file_path string")
+    got = {(r.folder, r.file_path): r.position
+           for r in row_number_within(df, ["folder"], ["file_path"], "position", partitions=16).collect()}
+    w = Window.partitionBy("folder").orderBy("file_path")
+    want = {(r.folder, r.file_path): r.position
+            for r in df.select("*", F.row_number().over(w).alias("position")).collect()}
+    assert got == want
