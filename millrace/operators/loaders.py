@@ -66,6 +66,17 @@ MAINTENANCE_FACT_COLUMNS = (
 FACT_COLUMNS = {
     "inspection": INSPECTION_FACT_COLUMNS, "ncr": NCR_FACT_COLUMNS, "maintenance": MAINTENANCE_FACT_COLUMNS,
 }
+# Columns of each kind's CSV layouts (basic and detailed NCR files together).
+CSV_COLUMNS = {
+    "inspection": ("inspection_id", "site", "production_line", "supplier", "part_number", "part_description",
+                   "inspection_date", "inspector", "result", "measurement_value", "measurement_unit",
+                   "spec_min", "spec_max", "notes"),
+    "ncr": ("ncr_id", "linked_inspection_id", "site", "supplier", "part_number", "part_description",
+            "severity", "status", "description", "root_cause", "corrective_action", "opened_at",
+            "reviewed_at", "closed_at", "title", "location", "close_out_date"),
+    "maintenance": ("event_id", "site", "machine_id", "machine_description", "event_type", "event_date",
+                    "downtime_hours", "technician", "description", "parts_replaced", "notes"),
+}
 RAW_INPUT = {
     "inspection": INSPECTION_FACT_COLUMNS,
     "ncr": NCR_FACT_COLUMNS,

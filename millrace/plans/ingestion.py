@@ -26,7 +26,8 @@ from ..catalog import FACT_TABLE, Store
 from ..functions import iso_date, ts_lit
 from ..operators import documents as D
 from ..operators import loaders as L
-from ..sources.listing import csv_document_type, file_kind, route_csv
+from ..sources.csv_files import read_csv_records
+from ..sources.listing import csv_document_type, file_kind, list_files, route_csv, scan_folder
 from ..sources.registry import REFUSED, record_runs, register_documents, registry_rows
 
 KINDS = ("inspection", "ncr", "maintenance")
@@ -182,6 +183,20 @@ def ingest_csv(store: Store, files: DataFrame, rows: dict[str, DataFrame], mode:
     return _write_receipts(store, out, batch)
 
 
+def ingest_csv_folders(spark: SparkSession, store: Store, folders: list[str], mode: str = "clean",
+                       batch: Batch | None = None) -> DataFrame:
+    """Ingest the CSV files of drop ``folders`` (names ending in '.csv', no
+    recursion): list and hash them, read their records by header, then
+    :func:`ingest_csv` in path order. Returns one receipt per file."""
+    files = list_files(spark, folders, "*.csv")
+    listed = scan_folder(files).select("file_path")
+    files = files.join(listed, "file_path", "left_semi").checkpoint()
+    columns = tuple(dict.fromkeys(c for k in KINDS for c in L.CSV_COLUMNS[k]))
+    records = read_csv_records(spark, folders, columns).checkpoint()
+    rows = {k: records.select("file_path", "row_num", *L.CSV_COLUMNS[k]) for k in KINDS}
+    return ingest_csv(store, files, rows, mode, batch=batch)
+
+
 # ---------------------------------------------------------------- documents
 
 def ingest_documents(store: Store, docs: DataFrame, as_of, order: Column | None = None,
