@@ -1,5 +1,5 @@
 """Continuous ingestion of files as they arrive (Structured Streaming)."""
 
-from .ingest import arrival_stream, ingest_stream, stream_receipts
+from .ingest import arrival_stream, ingest_stream, landing_stream, stream_receipts
 
-__all__ = ["arrival_stream", "ingest_stream", "stream_receipts"]
+__all__ = ["arrival_stream", "ingest_stream", "landing_stream", "stream_receipts"]
