@@ -26,7 +26,7 @@ from .session import new_work_dir
 from .sources import listing, registry
 from . import streaming
 
-# Reference clocks of the reports.
+# Fixed clocks of the reports, so that results do not depend on when a job runs.
 AS_OF = "2025-01-01 00:00:00"
 TRENDS_AS_OF = "2024-12-31 00:00:00"
 RUNS_AS_OF = "2025-01-20 00:00:00"
