@@ -20,7 +20,7 @@ from .functions import ts_lit
 from .operators import documents as docs_op
 from .operators import loaders as loaders_op
 from .operators import normalize as norm_op
-from .plans import ingestion
+from .plans import health, ingestion
 from .plans import questions as q
 from .session import new_work_dir
 from .sources import listing, registry
@@ -261,6 +261,19 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).select("file_path", "row_num", "kind", "error")
 
 
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected landing rows per kind and error class, with the files they came from."""
+    return health.rejects_by_reason(load_rejects(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind and month of arrival, landing rows dated over two months before their file arrived."""
+    return health.late_arrivals(
+        {k: _rows(spark, data_dir, k) for k in ("inspection", "ncr", "maintenance")},
+        _t(spark, data_dir, "landing_files"),
+    )
+
+
 # ---------------------------------------------------------------- loads
 
 def _load(spark: SparkSession, data_dir: str, kind: str, mode: str) -> DataFrame:

@@ -383,10 +383,16 @@ def run_status(succeeded: Column, failed: Column) -> Column:
 
 
 def rejects(records: DataFrame) -> DataFrame:
-    """Rejected rows as data: file, kind, row number and error."""
-    return records.where(F.col("error").isNotNull()).select(
-        "document_id", "file_path", "kind", "row_num", "error"
-    )
+    """Rejected rows as data: file, kind, row number and error.
+
+    The rows are kept by a generator over a zero- or one-element array, not
+    by a filter: a filter on ``error`` would be pushed below the projection
+    that computes it, copying the whole (large) error expression into the
+    condition and evaluating it twice per row.
+    """
+    cols = ("document_id", "file_path", "kind", "row_num", "error")
+    kept = F.when(F.col("error").isNotNull(), F.array(F.struct(*cols)))
+    return records.select(F.inline(kept))
 
 
 @dataclass
