@@ -97,6 +97,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    A table stored as a few large row groups is read as a few splits, and
+    every projection after the scan - the row cleaning of a load - would run
+    on that few cores. Such an input is repartitioned round-robin (Spark sorts
+    before a round-robin repartition, so a retried task gets the same rows).
+    An input already read as many splits is returned as it is: large tables
+    pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project ``df`` onto ``schema``: same names, order and types; absent columns NULL."""
     have = set(df.columns)

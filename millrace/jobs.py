@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import functions as fn
-from .catalog import FACT_TABLE, Store, layered_store, read_table
+from .catalog import FACT_TABLE, Store, layered_store, read_table, spread
 from .functions import ts_lit
 from .operators import documents as docs_op
 from .operators import loaders as loaders_op
@@ -155,8 +155,14 @@ def browse_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning
 
+def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracted document texts, spread over the cluster's cores."""
+    return spread(_t(spark, data_dir, "doc_texts"))
+
+
 def _rows(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return _t(spark, data_dir, f"{kind}_rows")
+    """The landing rows of one record kind, spread over the cluster's cores."""
+    return spread(_t(spark, data_dir, f"{kind}_rows"))
 
 
 def _store(spark: SparkSession, data_dir: str, label: str) -> Store:
@@ -429,24 +435,24 @@ def text_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    return docs_op.classify_document(_t(spark, data_dir, "doc_texts"))
+    return docs_op.classify_document(_docs(spark, data_dir))
 
 
 def extract_ncrs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return docs_op.extract_ncrs(_t(spark, data_dir, "doc_texts"), ts_lit(AS_OF)).select(
+    return docs_op.extract_ncrs(_docs(spark, data_dir), ts_lit(AS_OF)).select(
         "ncr_id", "file_path", "site", "supplier", "part_number", "severity", "status", "description", "opened_at"
     )
 
 
 def extract_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return docs_op.extract_inspections(_t(spark, data_dir, "doc_texts")).select(
+    return docs_op.extract_inspections(_docs(spark, data_dir)).select(
         "inspection_id", "file_path", "site", "part_number", "part_description", "supplier", "inspector",
         "inspection_date", "result", "measurement_value", "spec_min", "spec_max",
     )
 
 
 def extract_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return docs_op.extract_maintenance(_t(spark, data_dir, "doc_texts")).select(
+    return docs_op.extract_maintenance(_docs(spark, data_dir)).select(
         "event_id", "file_path", "site", "machine_id", "machine_description", "event_type", "event_date",
         "technician", "downtime_hours", "description",
     )
@@ -454,7 +460,7 @@ def extract_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir, "ingest-documents")
-    out = ingestion.ingest_documents(store, _t(spark, data_dir, "doc_texts"), AS_OF)
+    out = ingestion.ingest_documents(store, _docs(spark, data_dir), AS_OF)
     return out.select("file_path", "document_id", "document_type", "success", "rows_attempted", "rows_succeeded", "error")
 
 

@@ -107,18 +107,22 @@ def ingest_csv(store: Store, files: DataFrame, rows: dict[str, DataFrame], mode:
     summaries = []
     for kind in KINDS:
         targets = loadable.where(F.col("kind") == kind).select("file_path", "document_id", F.col("_ord").alias("_order"))
-        kind_rows = rows[kind].join(targets, "file_path", "inner")
         stored = store.table(FACT_TABLE[kind])
         if mode == "clean":
+            # Rows are classified where they are read and joined to their
+            # files after: the cleaning is a narrow projection that keeps the
+            # input's parallelism, while the join's shuffle output may be
+            # coalesced into few partitions because it is small in bytes.
             if kind == "inspection":
-                records = L.inspection_records(kind_rows)
+                records = L.inspection_records(rows[kind])
             elif kind == "ncr":
-                records = L.ncr_records(kind_rows, store.table("inspection_facts"))
+                records = L.ncr_records(rows[kind], store.table("inspection_facts"))
             else:
-                records = L.maintenance_records(kind_rows)
-            records = records.checkpoint()
+                records = L.maintenance_records(rows[kind])
+            records = records.drop(*L.CARRY).join(targets, "file_path", "inner").checkpoint()
             new = L.first_valid_new(records, stored, kind)
         else:
+            kind_rows = rows[kind].join(targets, "file_path", "inner")
             if kind == "inspection":
                 records = L.inspection_records_raw(kind_rows, stored, layout)
             elif kind == "ncr":
