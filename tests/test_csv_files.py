@@ -2,7 +2,6 @@
 module numbers them, and a folder ingested twice adds only audit rows."""
 
 import csv
-import io
 import os
 import tempfile
 
