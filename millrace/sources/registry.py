@@ -30,8 +30,9 @@ def register_documents(files: DataFrame, registry: DataFrame, order: Column | No
     share its checksum or its (name, size), so decisions are made in rounds:
     a file is decided once every earlier file of both classes is. Each round
     is a few aggregates and equi-joins on those classes - never pairs of
-    files - and decides at least the earliest open file; real batches settle
-    in one or two rounds. Every round's state is checkpointed to cut lineage.
+    files - and decides at least the earliest open file, together with the
+    byte copies of every file it registers; real batches settle in one or two
+    rounds. Every round's state is checkpointed to cut lineage.
     """
     ord_col = order if order is not None else F.struct(F.col("file_path"))
     base = files.select(
@@ -85,7 +86,17 @@ def register_documents(files: DataFrame, registry: DataFrame, order: Column | No
             .when(clash & head_c, F.lit(REFUSED))
             .when(head_c & head_ns, F.lit(NEW))
         )
-        x = x.withColumn("outcome", outcome).checkpoint()
+        x = x.withColumn("outcome", outcome)
+        # A file whose checksum is registered by its class's head in this very
+        # round is an existing document now, not in the next round.
+        heads = x.where(F.col("outcome") == NEW).groupBy("checksum").agg(F.min("_ord").alias("_hn"))
+        copy = F.col("outcome").isNull() & F.coalesce(F.col("_hn") < F.col("_ord"), F.lit(False))
+        x = (
+            x.join(heads, "checksum", "left")
+            .withColumn("outcome", F.when(copy, F.lit(EXISTING)).otherwise(F.col("outcome")))
+            .drop("_hn")
+            .checkpoint()
+        )
         now = x.where(F.col("outcome").isNotNull())
         results.append(
             now.select(
