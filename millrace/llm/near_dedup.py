@@ -2,11 +2,11 @@
 
 Two shingle sets with intersection over union at or above a threshold differ in at most a known
 number of shingles, given their sizes. Shingles are dealt by hash into more
-parts than half that number, each part into three smaller ones. Some part then
-differs in at most one shingle, so two of its three smaller parts agree: their
-contents are a signature that both sets share. Sets meet only inside bands of
-similar size. Sharing a signature makes two sets candidates; every link is
-decided on the exact sets.
+parts than half that number, each part into two halves. Some part then differs in
+at most one shingle, so one of its halves agrees: its content is a signature that
+both sets share. Sets meet only inside bands of similar size. Sets that reach each
+other over shared signatures form a family; links are decided on the exact sets,
+within families.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def _set_keys(h: np.ndarray, at: np.ndarray) -> np.ndarray:
 def signatures(h: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the given sets, and the set of each.
 
-    A signature of two empty parts would be shared by sets with nothing in common.
+    The signature of an empty half would be shared by sets with nothing in common.
     Such signatures are left out where enough other parts hold shingles for the
     counting argument to find every link without them; the few sets for which it
     would not do exchange them among themselves.
@@ -59,28 +59,26 @@ def signatures(h: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray,
     for up in (0, 1):
         top = tops[np.minimum(band + up, len(tops) - 1)]
         differ = (2 * top * (100 - percent)) // (100 + percent)
-        parts = np.where((n > 0) & (differ > 0), differ // 2 + 1 + (differ > 20), 0)
-        base = np.concatenate([[0], np.cumsum(parts * 3)])
+        parts = np.where((n > 0) & (differ > 0), differ // 2 + 1 + (differ > 20) + differ // 64, 0)
+        base = np.concatenate([[0], np.cumsum(parts * 2)])
         use = parts[set_of] > 0
         s, e = set_of[use], mix(h[use] + np.uint64(77))
-        cell = base[s] + ((e >> np.uint64(32)) % parts[s].astype(np.uint64)).astype(np.int64) * 3
-        cell += ((e & np.uint64(0xFFFF)) % np.uint64(3)).astype(np.int64)
+        cell = base[s] + ((e >> np.uint64(32)) % parts[s].astype(np.uint64)).astype(np.int64) * 2
+        cell += (e & np.uint64(1)).astype(np.int64)
         e = mix(e)
         total = base[-1]
-        count = np.bincount(cell, minlength=total).reshape(-1, 3)
+        count = np.bincount(cell, minlength=total).reshape(-1, 2)
         low = np.bincount(cell, (e & np.uint64(0xFFFFFFFF)).astype(float), total).astype(np.uint64)
         high = np.bincount(cell, (e >> np.uint64(32)).astype(float), total).astype(np.uint64)
-        content = mix(low + mix(high)).reshape(-1, 3)
+        content = mix(low + mix(high)).reshape(-1, 2)
         part_set = np.repeat(np.arange(len(n)), parts)
-        part_no = np.arange(len(part_set)) - (base // 3)[:-1][part_set]
-        solid = np.bincount(part_set, (count > 0).sum(1) >= 2, len(n))
-        unsafe = (solid <= differ // 2)[part_set]
+        part_no = np.arange(len(part_set)) - (base // 2)[:-1][part_set]
+        full = np.bincount(part_set, (count > 0).all(axis=1), len(n))
+        unsafe = (full <= differ // 2)[part_set]
         salt = mix((band + up)[part_set].astype(np.uint64) * np.uint64(1 << 32) + part_no.astype(np.uint64))
-        for i, j in ((0, 1), (0, 2), (1, 2)):
-            empty = count[:, i] + count[:, j] == 0
-            sig = mix(content[:, i] + mix(content[:, j] + salt + np.uint64(i * 3 + j)))
-            keep = ~empty | unsafe
-            found.append(sig[keep])
+        for half in (0, 1):
+            keep = (count[:, half] > 0) | unsafe
+            found.append(mix(content[:, half] + salt + np.uint64(half))[keep])
             owner.append(part_set[keep])
     return np.concatenate(found), np.concatenate(owner)
 
@@ -165,13 +163,15 @@ def _compare(width: int, percent: int):
         table = table.combine_chunks()
         texts = table.column("text")
         h, at = shingle_sets(texts.chunk(0) if texts.num_chunks else pa.array([], pa.string()), width)
+        if len(h) == 0:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         key, side, n = table.column("key").to_numpy(), table.column("side").to_numpy(), np.diff(at)
         ids = np.unique(h, return_inverse=True)[1]
         group = np.arange(len(n))
         links = []
         here = np.zeros(int(ids.max(initial=-1)) + 1, np.int64)
         crossing = side.any()
-        for i in range(len(n) - 1) if not crossing else np.flatnonzero(side == 0):
+        for i in np.flatnonzero(side == 0):
             here[ids[at[i]:at[i + 1]]] = 1
             both = np.add.reduceat(here[ids], at[:-1])
             here[ids[at[i]:at[i + 1]]] = 0
@@ -205,19 +205,47 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     )
     families = saved(components(candidates), "families")
 
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     one_each = sets.where("n_shingles > 0").groupBy("key").agg(F.min(F.struct("mark", "doc_id")).alias("one"))
-    members = (
+    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = saved(
         families.join(sizes, "component").join(one_each, F.col("node") == F.col("key"))
-        .select("key", "one", "component", "blocks", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
-    )
-    texts = named.join(members, (named.mark == F.col("one.mark")) & named.doc_id.eqNullSafe(F.col("one.doc_id"))).select("text", members["*"])
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda o: F.struct(
-        F.least(o, "block").alias("i"), F.greatest(o, "block").alias("j"), (F.col("block") > o).cast("int").alias("side")))
-    links = (
-        texts.select("text", "key", "component", F.explode(pairs).alias("p")).select("text", "key", "component", "p.*")
-        .groupBy("component", "i", "j").applyInArrow(_compare(width, percent), "a long, b long")
+        .select("key", "one", F.col("component").alias("family"), "blocks", F.pmod(F.xxhash64("key"), "blocks").alias("i")),
+        "members",
     )
+
+    def compare(groups: DataFrame) -> DataFrame:
+        """Links within each group ``family, i, j`` of keys, or between its two sides."""
+        texts = named.join(groups, (named.mark == F.col("one.mark")) & named.doc_id.eqNullSafe(F.col("one.doc_id")))
+        return (
+            texts.select("text", "key", "family", "i", "j", "side").groupBy("family", "i", "j")
+            .applyInArrow(_compare(width, percent), "a long, b long")
+        )
+
+    links = saved(compare(members.withColumns({"j": F.lit(-1), "side": F.lit(0)})), "links")
+    for rest_only in (False, True):
+        # A family of several blocks: first a few sets of each component so far are
+        # compared, which ties the large ones. Then all sets outside the largest
+        # component are compared with the whole family, so no link is left out.
+        tied = components(links)
+        wide = members.where("blocks > 1").join(tied, F.col("key") == F.col("node"), "left")
+        wide = saved(wide.select(members["*"], F.coalesce("component", "key").alias("c")), "wide")
+        if rest_only:
+            largest = wide.groupBy("family", "c").agg(F.count("*").alias("n")).groupBy("family").agg(F.max_by("c", "n").alias("main"))
+            rest = wide.join(largest, "family").where("c <> main")
+        else:
+            rest = wide.groupBy("family", "c", F.pmod(F.xxhash64("key", "c"), F.lit(8))).agg(F.min_by(F.struct("key", "one", "blocks", "i"), "key").alias("m")).select("family", "m.*")
+        chunks = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("chunks"))
+        chunk = F.pmod(F.xxhash64("key"), "chunks")
+        rest = rest.join(chunks, "family")
+        if rest_only:
+            def every(n: str):
+                return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+            groups = rest.select("key", "one", "family", every("blocks").alias("i"), chunk.alias("j"), F.lit(0).alias("side")).union(
+                wide.join(chunks, "family").select("key", "one", "family", "i", every("chunks"), F.lit(1)))
+        else:
+            groups = rest.select("key", "one", "family", chunk.alias("i"), F.lit(-1).alias("j"), F.lit(0).alias("side"))
+        links = saved(links.union(compare(groups)), "links")
     linked = components(links)
     grouped = sets.where("n_shingles > 0").join(linked, F.col("key") == F.col("node"), "left")
     grouped = grouped.select("doc_id", "mark", "n_shingles", F.coalesce("component", "key").alias("g"))

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from millrace.llm import near_dedup
 from millrace.llm.exact_dedup import copies, drop_copies
 from millrace.llm.near_dedup import drop_similar, similar_groups
 
@@ -58,8 +59,9 @@ def test_one_row_of_each_text_stays_whole(spark):
     assert sorted(low(r.text) for r in kept.collect()) == sorted({low(r[1]) for r in corpus()})
 
 
-@pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
-def test_groups_match_comparing_all_pairs(spark, width, percent):
+@pytest.mark.parametrize("width,percent,block", [(4, 85, 512), (5, 80, 4)])
+def test_groups_match_comparing_all_pairs(spark, monkeypatch, width, percent, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)  # families of 12 then span blocks
     rows = corpus()
     sets = [shingles(t, width) for _, t, *_ in rows]
     group = list(range(len(rows)))
