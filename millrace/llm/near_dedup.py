@@ -5,8 +5,11 @@ number of shingles, given their sizes. Shingles are dealt by hash into more
 parts than half that number, each part into two halves. Some part then differs in
 at most one shingle, so one of its halves agrees: its content is a signature that
 both sets share. Sets meet only inside bands of similar size. Sets that reach each
-other over shared signatures form a family; links are decided on the exact sets,
-within families.
+other over shared signatures form a family.
+
+Within a family, sets are first compared by parity sketches: each shingle flips one
+bit, so two sketches differ in no more bits than the sets in shingles, and a pair
+whose sketches differ too much cannot link. Every link is decided on the exact sets.
 """
 
 from __future__ import annotations
@@ -21,8 +24,10 @@ from pyspark.sql import functions as F
 from millrace.llm.words import mix, shingle_sets
 from millrace.llm.work import components, keep_rows, saved
 
-#: Sets compared with each other in one group of one task.
-BLOCK = 512
+#: Sketches compared with each other in one group of one task.
+BLOCK = 2048
+#: Up to so many keys (8 bytes each, and their overhead) are broadcast to pick texts; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 #: Texts hashed at once.
 BATCH = 500
 
@@ -145,44 +150,69 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
+def sketches(h: np.ndarray, at: np.ndarray) -> pa.Array:
+    """Per set, the parity of its shingles over at least two bits for each; widths are powers of two."""
+    n = np.diff(at)
+    bits = 1 << np.ceil(np.log2(np.maximum(2 * n, 64))).astype(np.int64)
+    base = np.concatenate([[0], np.cumsum(bits)])
+    set_of = np.repeat(np.arange(len(n)), n)
+    place = base[set_of] + (mix(h + np.uint64(991)) & (bits[set_of] - 1).astype(np.uint64)).astype(np.int64)
+    data = np.packbits((np.bincount(place, minlength=base[-1]) & 1).astype(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer((base // 8).astype(np.int32)), pa.py_buffer(data)])
+
+
 def _sets(width: int):
-    """Each text's size of set and set key."""
+    """Each text's size of set, set key and sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH):
                 part = whole.slice(start, BATCH)
                 h, at = shingle_sets(part.column(1), width)
-                columns = [part.column(0), part.column(2), pa.array(np.diff(at)), pa.array(_set_keys(h, at).view(np.int64))]
-                yield pa.record_batch(columns, names=["doc_id", "mark", "n_shingles", "key"])
+                columns = [part.column(0), part.column(2), pa.array(np.diff(at)), pa.array(_set_keys(h, at).view(np.int64)), sketches(h, at)]
+                yield pa.record_batch(columns, names=["doc_id", "mark", "n_shingles", "key", "sketch"])
     return run
 
 
-def _compare(width: int, percent: int):
+def _near(percent: int, every: bool):
+    """Pairs of one group that may link: those between different components so far,
+    or only enough of them, the closest ones first, to tie all that they reach."""
     def run(table: pa.Table) -> pa.Table:
-        """Links among the sets of one group: within a block, or between two."""
-        table = table.combine_chunks()
-        texts = table.column("text")
-        h, at = shingle_sets(texts.chunk(0) if texts.num_chunks else pa.array([], pa.string()), width)
-        if len(h) == 0:
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        key, side, n = table.column("key").to_numpy(), table.column("side").to_numpy(), np.diff(at)
-        ids = np.unique(h, return_inverse=True)[1]
-        group = np.arange(len(n))
-        links = []
-        here = np.zeros(int(ids.max(initial=-1)) + 1, np.int64)
-        crossing = side.any()
-        for i in np.flatnonzero(side == 0):
-            here[ids[at[i]:at[i + 1]]] = 1
-            both = np.add.reduceat(here[ids], at[:-1])
-            here[ids[at[i]:at[i + 1]]] = 0
-            linked = 100 * both >= percent * (n + n[i] - both)
-            linked &= (side == 1) if crossing else (np.arange(len(n)) > i)
-            for g in np.unique(group[linked]):  # one link ties all that are tied already
-                if g != group[i]:
-                    links.append((key[i], key[np.flatnonzero(linked & (group == g))[0]]))
-                    group[group == g] = group[i]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        key, n, side, tied = (table.column(c).to_numpy() for c in ("key", "n_shingles", "side", "component"))
+        rows = [np.frombuffer(x, np.uint64) for x in table.column("sketch").to_pylist()]
+        words = np.array([len(r) for r in rows])
+        group, a, b = np.unique(tied, return_inverse=True)[1], [], []
+        for w in np.unique(words):  # pairs whose narrower sketch has this width
+            here = np.flatnonzero((words == w) | (words == 2 * w))
+            m = np.stack([rows[i] if words[i] == w else rows[i][:w] ^ rows[i][w:] for i in here])
+            for x in np.flatnonzero((words[here] == w) & (side[here] == 0) | (words[here] == w) & side.any()):
+                i = here[x]
+                apart = np.bitwise_count(m ^ m[x]).sum(axis=1, dtype=np.int64)
+                both = n[here] + n[i]
+                near = (apart * (100 + percent) <= (100 - percent) * both) & (group[here] != group[i])
+                near &= (side[here] != side[i]) if side.any() else True
+                found = np.flatnonzero(near)
+                if not every:
+                    found = found[np.argsort(apart[found] / both[found], kind="stable")]
+                    found = found[np.unique(group[here[found]], return_index=True)[1]]
+                    for g in group[here[found]]:
+                        group[group == g] = group[i]
+                a.append(np.full(len(found), key[i]))
+                b.append(key[here[found]])
+        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return run
+
+
+def _link(width: int, percent: int):
+    """Keeps the pairs of texts that link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, BATCH):
+                part = whole.slice(start, BATCH)
+                (g, at), (h, to) = (shingle_sets(part.column(c), width) for c in ("text_a", "text_b"))
+                both = np.array([len(np.intersect1d(g[at[i]:at[i + 1]], h[to[i]:to[i + 1]], True)) for i in range(part.num_rows)], np.int64)
+                keep = 100 * both >= percent * (np.diff(at) + np.diff(to) - both)
+                yield part.select(["a", "b"]).filter(pa.array(keep))
     return run
 
 
@@ -197,7 +227,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     compared once. Other columns are ignored; rows with equal keys stay separate rows.
     """
     named = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("mark"))
-    sets = saved(named.mapInArrow(_sets(width), "doc_id long, mark long, n_shingles long, key long"), "sets")
+    sets = saved(named.mapInArrow(_sets(width), "doc_id long, mark long, n_shingles long, key long, sketch binary"), "sets")
     candidates = (
         docs.select(F.col(text).alias("text")).mapInArrow(_sign(width, percent), "sig long, a long, b long")
         .repartition("sig").sortWithinPartitions("sig", "a")
@@ -205,48 +235,42 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     )
     families = saved(components(candidates), "families")
 
-    one_each = sets.where("n_shingles > 0").groupBy("key").agg(F.min(F.struct("mark", "doc_id")).alias("one"))
+    one_each = sets.where("n_shingles > 0").groupBy("key").agg(F.min(F.struct("mark", "doc_id", "n_shingles", "sketch")).alias("one"))
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = saved(
         families.join(sizes, "component").join(one_each, F.col("node") == F.col("key"))
-        .select("key", "one", F.col("component").alias("family"), "blocks", F.pmod(F.xxhash64("key"), "blocks").alias("i")),
+        .select("key", "one.*", F.col("component").alias("family"), "blocks", F.pmod(F.xxhash64("key"), "blocks").alias("block")),
         "members",
     )
 
-    def compare(groups: DataFrame) -> DataFrame:
-        """Links within each group ``family, i, j`` of keys, or between its two sides."""
-        texts = named.join(groups, (named.mark == F.col("one.mark")) & named.doc_id.eqNullSafe(F.col("one.doc_id")))
+    def near(tied: DataFrame, every: bool) -> DataFrame:
+        """Pairs of keys that may link, over all pairs of blocks of each family."""
+        other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
         return (
-            texts.select("text", "key", "family", "i", "j", "side").groupBy("family", "i", "j")
-            .applyInArrow(_compare(width, percent), "a long, b long")
+            tied.select("*", other.alias("o"))
+            .select("key", "n_shingles", "sketch", "component", "family", F.least("o", "block").alias("i"),
+                    F.greatest("o", "block").alias("j"), (F.col("block") > F.col("o")).cast("int").alias("side"))
+            .groupBy("family", "i", "j").applyInArrow(_near(percent, every), "a long, b long").distinct()
         )
 
-    links = saved(compare(members.withColumns({"j": F.lit(-1), "side": F.lit(0)})), "links")
-    for rest_only in (False, True):
-        # A family of several blocks: first a few sets of each component so far are
-        # compared, which ties the large ones. Then all sets outside the largest
-        # component are compared with the whole family, so no link is left out.
-        tied = components(links)
-        wide = members.where("blocks > 1").join(tied, F.col("key") == F.col("node"), "left")
-        wide = saved(wide.select(members["*"], F.coalesce("component", "key").alias("c")), "wide")
-        if rest_only:
-            largest = wide.groupBy("family", "c").agg(F.count("*").alias("n")).groupBy("family").agg(F.max_by("c", "n").alias("main"))
-            rest = wide.join(largest, "family").where("c <> main")
-        else:
-            rest = wide.groupBy("family", "c", F.pmod(F.xxhash64("key", "c"), F.lit(8))).agg(F.min_by(F.struct("key", "one", "blocks", "i"), "key").alias("m")).select("family", "m.*")
-        chunks = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("chunks"))
-        chunk = F.pmod(F.xxhash64("key"), "chunks")
-        rest = rest.join(chunks, "family")
-        if rest_only:
-            def every(n: str):
-                return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-
-            groups = rest.select("key", "one", "family", every("blocks").alias("i"), chunk.alias("j"), F.lit(0).alias("side")).union(
-                wide.join(chunks, "family").select("key", "one", "family", "i", every("chunks"), F.lit(1)))
-        else:
-            groups = rest.select("key", "one", "family", chunk.alias("i"), F.lit(-1).alias("j"), F.lit(0).alias("side"))
-        links = saved(links.union(compare(groups)), "links")
-    linked = components(links)
+    tried = saved(near(members.withColumn("component", F.col("key")), False), "near")
+    wanted = tried.select("a").union(tried.select("b")).distinct().withColumnRenamed("a", "key")
+    wanted = saved(members.join(wanted, "key").select("key", F.col("mark").alias("m"), F.col("doc_id").alias("d")), "wanted")
+    if wanted.count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    texts = named.join(wanted, (F.col("mark") == F.col("m")) & F.col("doc_id").eqNullSafe(F.col("d")))
+    texts = saved(texts.select("key", "text"), "texts").dropDuplicates(["key"])
+
+    def link(pairs: DataFrame) -> DataFrame:
+        first = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
+        second = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
+        return pairs.join(first, "a").join(second, "b").mapInArrow(_link(width, percent), "a long, b long")
+
+    links = saved(link(tried), "links")
+    # Where a pair tried did not link, another between the same components may.
+    tied = members.join(components(links), F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "key"))
+    rest = saved(near(tied, True).join(tried, ["a", "b"], "left_anti"), "near")
+    linked = components(links.union(link(rest)))
     grouped = sets.where("n_shingles > 0").join(linked, F.col("key") == F.col("node"), "left")
     grouped = grouped.select("doc_id", "mark", "n_shingles", F.coalesce("component", "key").alias("g"))
     first = grouped.groupBy("g").agg(F.min("doc_id").alias("component_id"))

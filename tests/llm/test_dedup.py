@@ -59,7 +59,7 @@ def test_one_row_of_each_text_stays_whole(spark):
     assert sorted(low(r.text) for r in kept.collect()) == sorted({low(r[1]) for r in corpus()})
 
 
-@pytest.mark.parametrize("width,percent,block", [(4, 85, 512), (5, 80, 4)])
+@pytest.mark.parametrize("width,percent,block", [(4, 85, 2048), (5, 80, 4)])
 def test_groups_match_comparing_all_pairs(spark, monkeypatch, width, percent, block):
     monkeypatch.setattr(near_dedup, "BLOCK", block)  # families of 12 then span blocks
     rows = corpus()
