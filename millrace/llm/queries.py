@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.catalog import read_table
-from millrace.llm import exact_dedup, near_dedup
+from millrace.llm import exact_dedup, language_id, near_dedup
 
 
 def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +17,10 @@ def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their 4-word shingles."""
     return near_dedup.similar_groups(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.expr("crc32(cast(doc_id AS string)) % 3 = 1"))
+    label = language_id.fit(docs.where("NOT coalesce(held_out, false)"))
+    return docs.select("doc_id", "held_out", label(docs.text).alias("p")).select("doc_id", "held_out", "p.*")
