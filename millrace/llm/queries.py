@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import read_table
-from millrace.llm import exact_dedup, language_id, near_dedup
+from millrace.llm import exact_dedup, language_id, mixing, near_dedup, packing
 
 
 def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +26,13 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.expr("crc32(cast(doc_id AS string)) % 3 = 1"))
     label = language_id.fit(docs.where("NOT coalesce(held_out, false)"))
     return docs.select("doc_id", "held_out", label(docs.text).alias("p")).select("doc_id", "held_out", "p.*")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix by source weights takes."""
+    return mixing.plan(read_table(spark, data_dir, "documents")).drop("mark", "runs")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as tokens in sequences of 2048; the tokenizer's folder is TOKENIZER_DIR."""
+    return packing.pack(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

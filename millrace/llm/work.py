@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.session import new_work_dir
 
@@ -66,3 +70,29 @@ def keep_rows(docs: DataFrame, key: str, mark: Column, found: DataFrame) -> Data
         special, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_of")), "left")
     single = tagged.where("_of IS NULL").select(docs.columns)
     return single.unionByName(tagged.where("_stays").dropDuplicates(["_id", "_of"]).select(docs.columns))
+
+
+def running_totals(df: DataFrame, group: str, order: list[str], amount: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the sum of ``amount`` over the rows of the same ``group``
+    that come before, by ``order``; ties come in any order, but in a fixed one.
+
+    Rows are range-partitioned by group and order and written with the totals of
+    their own slice, so a huge group spans many tasks. The slices' sums, a row for
+    each slice and group, then give every slice its offset.
+    """
+    def add(batches):
+        before, part = 0, TaskContext.get().partitionId()
+        for rows in batches:
+            sums = np.cumsum(rows.column(amount).to_numpy(zero_copy_only=False))
+            yield rows.append_column("_before", pa.array(before + np.concatenate([[0], sums[:-1]]).astype(np.int64)[:len(sums)])) \
+                .append_column("_slice", pa.array(np.full(len(sums), part, np.int64)))
+            before += int(sums[-1]) if len(sums) else 0
+
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, group, *order).sortWithinPartitions(group, *order)
+    placed = saved(ranged.mapInArrow(add, StructType([*df.schema.fields]).add("_before", "long").add("_slice", "long")), "placed")
+    slices = placed.groupBy(F.col(group).alias("_group"), F.col("_slice").alias("_of")).agg(F.min("_before").alias("_first"), F.sum(amount).alias("_sum"))
+    earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_offset", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)) - F.col("_first")).drop("_sum", "_first")
+    found = placed.join(slices, (F.col("_slice") == F.col("_of")) & F.col(group).eqNullSafe(F.col("_group")))
+    return found.select(*df.columns, (F.col("_before") + F.col("_offset")).alias(name))
