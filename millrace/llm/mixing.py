@@ -31,9 +31,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inside)
 
 
-@F.arrow_udf(LongType())
-def word_count(texts: pa.Array) -> pa.Array:
-    """Runs of characters other than space and the controls 9 to 13; 0 for null."""
+def _counts(texts: pa.Array) -> np.ndarray:
     data, starts = utf8(texts)
     inside = ~_SPACE[data]
     first = inside.copy()
@@ -41,7 +39,13 @@ def word_count(texts: pa.Array) -> pa.Array:
     edges = starts[:-1][starts[:-1] < len(data)]
     first[edges] = inside[edges]
     sums = np.concatenate([[0], np.cumsum(first)])
-    return pa.array(sums[starts[1:]] - sums[starts[:-1]])
+    return sums[starts[1:]] - sums[starts[:-1]]
+
+
+@F.arrow_udf(LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    """Runs of characters other than space and the controls 9 to 13; 0 for null."""
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *(_counts(texts.slice(k, 500)) for k in range(0, len(texts), 500))]))
 
 
 def targets(sizes: list[int], weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> list[float]:

@@ -28,6 +28,8 @@ from millrace.llm.work import components, keep_rows, saved
 BLOCK = 2048
 #: Up to so many keys (8 bytes each, and their overhead) are broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
+#: Shingles in a half that alone make too common a signature.
+FEW = 3
 #: Texts hashed at once.
 BATCH = 500
 
@@ -55,6 +57,10 @@ def signatures(h: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray,
     Such signatures are left out where enough other parts hold shingles for the
     counting argument to find every link without them; the few sets for which it
     would not do exchange them among themselves.
+
+    A half of few shingles may hold only ones from a passage that many texts share. It
+    gets two signatures, each with one of the two least hashes of the other half: where
+    that differs in at most one shingle, one of the two is the same.
     """
     n = np.diff(at)
     tops = _bands(int(n.max(initial=0)) * 100 // percent + 2, percent)
@@ -81,10 +87,21 @@ def signatures(h: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray,
         full = np.bincount(part_set, (count > 0).all(axis=1), len(n))
         unsafe = (full <= differ // 2)[part_set]
         salt = mix((band + up)[part_set].astype(np.uint64) * np.uint64(1 << 32) + part_no.astype(np.uint64))
-        for half in (0, 1):
-            keep = (count[:, half] > 0) | unsafe
-            found.append(mix(content[:, half] + salt + np.uint64(half))[keep])
-            owner.append(part_set[keep])
+        sig = mix(content + (salt[:, None] + np.arange(2, dtype=np.uint64))).ravel()
+        kept = ((count > 0) | unsafe[:, None]).ravel()
+        few = kept & (count.ravel() <= FEW)
+        # The other half, in order of hash, for halves of few shingles.
+        beside = np.flatnonzero(few[cell ^ 1])
+        beside = beside[np.lexsort((e[beside], cell[beside]))]
+        c, v = cell[beside], e[beside]
+        first = np.flatnonzero(np.concatenate([c[:1] == c[:1], c[1:] != c[:-1]]))
+        second = first[first + 1 < len(c)]
+        second = second[c[second] == c[second + 1]]
+        least = np.zeros((2, total), np.uint64)
+        least[0, c[first] ^ 1], least[1, c[second] ^ 1] = v[first], v[second + 1]
+        part_set = np.repeat(part_set, 2)
+        found += [sig[kept & ~few], mix(sig[few] + least[0, few]), mix(sig[few] + least[1, few])]
+        owner += [part_set[kept & ~few], part_set[few], part_set[few]]
     return np.concatenate(found), np.concatenate(owner)
 
 
@@ -183,21 +200,27 @@ def _near(percent: int, every: bool):
         group, a, b = np.unique(tied, return_inverse=True)[1], [], []
         for w in np.unique(words):  # pairs whose narrower sketch has this width
             here = np.flatnonzero((words == w) | (words == 2 * w))
-            m = np.stack([rows[i] if words[i] == w else rows[i][:w] ^ rows[i][w:] for i in here])
-            for x in np.flatnonzero((words[here] == w) & (side[here] == 0) | (words[here] == w) & side.any()):
-                i = here[x]
-                apart = np.bitwise_count(m ^ m[x]).sum(axis=1, dtype=np.int64)
-                both = n[here] + n[i]
-                near = (apart * (100 + percent) <= (100 - percent) * both) & (group[here] != group[i])
-                near &= (side[here] != side[i]) if side.any() else True
-                found = np.flatnonzero(near)
-                if not every:
-                    found = found[np.argsort(apart[found] / both[found], kind="stable")]
-                    found = found[np.unique(group[here[found]], return_index=True)[1]]
-                    for g in group[here[found]]:
-                        group[group == g] = group[i]
-                a.append(np.full(len(found), key[i]))
-                b.append(key[here[found]])
+            m = np.stack([rows[i] if words[i] == w else rows[i][:w] ^ rows[i][w:] for i in here]).T.copy()
+            narrow = np.flatnonzero(words[here] == w)
+            for k in range(0, len(narrow), 32):
+                some = narrow[k:k + 32]
+                apart = np.zeros((len(some), len(here)), np.int32)
+                for word in m:
+                    apart += np.bitwise_count(word[some, None] ^ word)
+                both = n[here] + n[here[some], None]
+                near = apart * (100 + percent) <= (100 - percent) * both
+                near &= group[here] != group[here[some], None]
+                if side.any():
+                    near &= side[here] != side[here[some], None]
+                for x in np.flatnonzero(near.any(axis=1)):
+                    i = here[some[x]]
+                    found = np.flatnonzero(near[x] & (group[here] != group[i]))
+                    if not every:
+                        found = found[np.argsort(apart[x, found] / both[x, found], kind="stable")]
+                        found = found[np.unique(group[here[found]], return_index=True)[1]]
+                        group[np.isin(group, group[here[found]])] = group[i]
+                    a.append(np.full(len(found), key[i]))
+                    b.append(key[here[found]])
         a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return run
