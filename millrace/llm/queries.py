@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import read_table
-from millrace.llm import exact_dedup, language_id, mixing, near_dedup, packing
+from millrace.llm import embedding_dedup, exact_dedup, html_text, language_id, mixing, near_dedup, packing, secrets
 
 
 def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as tokens in sequences of 2048; the tokenizer's folder is TOKENIZER_DIR."""
     return packing.pack(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.93 or more."""
+    return embedding_dedup.linked_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, places and a digest of the secrets in each document."""
+    found = secrets.scan(read_table(spark, data_dir, "documents"))
+    count = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in secrets.RULES if r.base]))
+    return found.select("doc_id", *count, F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
