@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import read_table
-from millrace.llm import embedding_dedup, exact_dedup, html_text, language_id, mixing, near_dedup, packing, secrets
+from millrace.llm import embedding_dedup, exact_dedup, html_text, language_id, mixing, near_dedup, packing, repeated_spans, secrets, suffix_tree
 
 
 def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that repeat."""
+    return repeated_spans.without_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.expr("crc32(cast(doc_id AS string)) % 7 = 2"))
+    return suffix_tree.scores(docs)
