@@ -485,9 +485,7 @@ def _row_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def _ingest_folder(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     store = _store(spark, data_dir, f"ingest-csv-{mode}")
-    landing = _t(spark, data_dir, "landing_files")
-    listed = listing.scan_folder(landing).select("file_path")
-    files = landing.join(listed, "file_path", "left_semi")
+    files = _t(spark, data_dir, "landing_files").where(F.col("filename").endswith(".csv"))
     out = ingestion.ingest_csv(store, files, _row_tables(spark, data_dir), mode)
     return out.select(*RECEIPT)
 

@@ -256,7 +256,9 @@ def _raw_finish(df: DataFrame, kind: str, checks, typed: dict[str, Column]) -> D
 
 def inspection_records_raw(rows: DataFrame, stored: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """Raw-mode classification of inspection rows against the stored keys."""
-    rows = _layout_present(with_file_order(rows), ("result",), layout)
+    rows = with_file_order(rows)
+    # Only a header can say that a file has no result column; rows alone can't.
+    rows = rows.withColumn("_has_result", F.lit(True)) if layout is None else _layout_present(rows, ("result",), layout)
     b = _raw_base(rows, "inspection", stored)
     result = F.when(F.col("_has_result"), F.upper("result")).otherwise(F.lit("FAIL"))
     b = b.withColumn("result", result)

@@ -27,7 +27,7 @@ from ..functions import iso_date, ts_lit
 from ..operators import documents as D
 from ..operators import loaders as L
 from ..sources.csv_files import read_csv_records
-from ..sources.listing import csv_document_type, file_kind, list_files, route_csv, scan_folder
+from ..sources.listing import csv_document_type, file_kind, list_files, route_csv
 from ..sources.registry import REFUSED, record_runs, register_documents, registry_rows
 
 KINDS = ("inspection", "ncr", "maintenance")
@@ -193,8 +193,7 @@ def ingest_csv_folders(spark: SparkSession, store: Store, folders: list[str], mo
     recursion): list and hash them, read their records by header, then
     :func:`ingest_csv` in path order. Returns one receipt per file."""
     files = list_files(spark, folders, "*.csv")
-    listed = scan_folder(files).select("file_path")
-    files = files.join(listed, "file_path", "left_semi").checkpoint()
+    files = files.where(F.col("filename").endswith(".csv")).checkpoint()
     columns = tuple(dict.fromkeys(c for k in KINDS for c in L.CSV_COLUMNS[k]))
     records = read_csv_records(spark, folders, columns).checkpoint()
     rows = {k: records.select("file_path", "row_num", *L.CSV_COLUMNS[k]) for k in KINDS}
@@ -262,7 +261,7 @@ def ingest_documents(store: Store, docs: DataFrame, as_of, order: Column | None
     receipts = j.select(
         "file_path",
         F.when(before_registry, F.lit(None).cast("string")).otherwise(F.col("_doc")).alias("document_id"),
-        F.when(before_registry, F.lit("pdf")).otherwise(F.col("_dt")).alias("document_type"),
+        F.when(~before_registry, F.col("_dt")).alias("document_type"),
         error.alias("error"), before_registry.alias("_early"),
     ).withColumn("success", F.col("error").isNull()).checkpoint()
 
@@ -351,7 +350,7 @@ def ingest_paths(store: Store, paths: DataFrame, landing_files: DataFrame, doc_t
         "file_path",
         F.when(missing, F.lit(False)).otherwise(F.col("success")).alias("success"),
         "document_id",
-        F.when(missing, F.lit(None).cast("string")).otherwise(F.col("document_type")).alias("document_type"),
+        F.when(~missing, F.coalesce("document_type", F.when(F.col("_kind") == "pdf", "pdf"))).alias("document_type"),
         F.coalesce("rows_attempted", zero).alias("rows_attempted"),
         F.coalesce("rows_succeeded", zero).alias("rows_succeeded"),
         F.coalesce("rows_failed", zero).alias("rows_failed"),

@@ -414,10 +414,9 @@ def failed_runs(runs: DataFrame, registry: DataFrame, limit: int = 100) -> DataF
 
 def iso_text(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss``, plus ``.ffffff`` only when the microseconds are not zero."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNotNull(), F.concat(base, F.when(frac != "000000", F.concat(F.lit("."), frac))
-                                          .otherwise(F.lit(""))))
+    # A cast keeps the written time; formatting would move it through the session's zone.
+    text = F.translate(ts.cast("string"), " ", "T")
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def recent_runs(runs: DataFrame, registry: DataFrame, limit: int = 10) -> DataFrame:

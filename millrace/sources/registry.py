@@ -17,104 +17,50 @@ from ..enums import FINAL_RUN_STATUSES
 NEW, EXISTING, REFUSED = "new", "existing", "refused"
 
 
-def _min_order(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.min("_ord").alias(name))
-
-
 def register_documents(files: DataFrame, registry: DataFrame, order: Column | None = None,
-                       refuse_clashes: bool = True, max_rounds: int = 50) -> DataFrame:
+                       refuse_clashes: bool = True) -> DataFrame:
     """Decide ``outcome`` (new, existing, refused) and ``document_id`` for each file.
 
     ``files`` has file_path, filename, file_size_bytes and checksum; ``order``
-    ranks them (default: by path). Each file depends only on earlier files that
-    share its checksum or its (name, size), so decisions are made in rounds:
-    a file is decided once every earlier file of both classes is. Each round
-    is a few aggregates and equi-joins on those classes - never pairs of
-    files - and decides at least the earliest open file, together with the
-    byte copies of every file it registers; real batches settle in one or two
-    rounds. Every round's state is checkpointed to cut lineage.
+    ranks them (default: by path). Only the first file of each checksum, name and
+    size can register a document, so the files shrink to those first, and copies
+    cost nothing however many there are. Rounds of aggregates and equi-joins then
+    find the files that register: those with no earlier candidate of the same
+    checksum, nor of the same name and size. What they rule out drops with them,
+    so a round is needed only where one decision waits for another. With the
+    registering files known, every file's outcome follows from its place.
     """
-    ord_col = order if order is not None else F.struct(F.col("file_path"))
     base = files.select(
-        "file_path", "filename", "file_size_bytes", "checksum", ord_col.alias("_ord"),
-        F.struct("filename", F.coalesce(F.col("file_size_bytes"), F.lit(-1))).alias("_ns"),
-    )
-    reg_ids = registry.groupBy(F.col("checksum").alias("_rc")).agg(F.min("id").alias("_reg_id"))
-    reg_names = registry.select(
-        F.col("filename").alias("_rn"), F.col("file_size_bytes").alias("_rs")
-    ).distinct()
-    f = base.join(reg_ids, base["checksum"] == reg_ids["_rc"], "left").drop("_rc")
-    f = f.join(
-        reg_names,
-        (f["filename"] == reg_names["_rn"]) & f["file_size_bytes"].eqNullSafe(reg_names["_rs"]),
-        "left",
-    ).withColumn("_reg_clash", F.col("_rn").isNotNull() & F.lit(refuse_clashes)).drop("_rn", "_rs")
-
-    # A known checksum decides at once. A clash with the registry alone does
-    # not: an earlier file of the batch may still register the same checksum,
-    # which makes the file an existing document rather than a refused one.
-    decided = f.where(F.col("_reg_id").isNotNull()).select(
-        "file_path", F.lit(EXISTING).alias("outcome"), F.col("_reg_id").alias("document_id"),
-    )
-    open_ = f.where(F.col("_reg_id").isNull()).select(
-        "file_path", "checksum", "_ord", "_ns", "_reg_clash"
+        "file_path", "checksum", (order if order is not None else F.struct("file_path")).alias("_ord"),
+        F.struct("filename", F.coalesce(F.col("file_size_bytes"), F.lit(-1)).alias("size")).alias("_ns"),
     )
-    ns = ["_ns"]
-    results = [decided.select("file_path", "outcome", "document_id")]
-    new_so_far = open_.where(F.lit(False)).select("checksum", "_ns", "_ord")
-
-    for _ in range(max_rounds):
-        open_ = open_.checkpoint()
-        if open_.isEmpty():
-            break
-        first_open_c = _min_order(open_, ["checksum"], "_foc")
-        first_open_ns = _min_order(open_, ns, "_fons")
-        first_new_c = _min_order(new_so_far, ["checksum"], "_fnc")
-        first_new_ns = _min_order(new_so_far, ns, "_fnns") if refuse_clashes else None
-        x = open_.join(first_open_c, "checksum", "left").join(first_open_ns, ns, "left")
-        x = x.join(first_new_c, "checksum", "left")
-        if first_new_ns is not None:
-            x = x.join(first_new_ns, ns, "left")
-        else:
-            x = x.withColumn("_fnns", F.lit(None))
-        head_c = F.col("_foc") == F.col("_ord")
-        head_ns = (F.col("_fons") == F.col("_ord")) | F.lit(not refuse_clashes)
-        taken = F.coalesce(F.col("_fnc") < F.col("_ord"), F.lit(False))
-        clash = F.col("_reg_clash") | F.coalesce(F.col("_fnns") < F.col("_ord"), F.lit(False))
-        outcome = (
-            F.when(taken, F.lit(EXISTING))
-            .when(clash & head_c, F.lit(REFUSED))
-            .when(head_c & head_ns, F.lit(NEW))
-        )
-        x = x.withColumn("outcome", outcome)
-        # A file whose checksum is registered by its class's head in this very
-        # round is an existing document now, not in the next round.
-        heads = x.where(F.col("outcome") == NEW).groupBy("checksum").agg(F.min("_ord").alias("_hn"))
-        copy = F.col("outcome").isNull() & F.coalesce(F.col("_hn") < F.col("_ord"), F.lit(False))
-        x = (
-            x.join(heads, "checksum", "left")
-            .withColumn("outcome", F.when(copy, F.lit(EXISTING)).otherwise(F.col("outcome")))
-            .drop("_hn")
-            .checkpoint()
-        )
-        now = x.where(F.col("outcome").isNotNull())
-        results.append(
-            now.select(
-                "file_path", "outcome",
-                F.when(F.col("outcome") != REFUSED, F.col("checksum")).alias("document_id"),
+    known = registry.groupBy("checksum").agg(F.min("id").alias("_known"))
+    open_ = base.groupBy("checksum", "_ns").agg(F.min("_ord").alias("_ord")).join(known, "checksum", "left_anti")
+    if refuse_clashes:
+        taken = registry.select(F.struct("filename", F.coalesce(F.col("file_size_bytes"), F.lit(-1)).alias("size")).alias("_ns"))
+        open_ = open_.join(taken, "_ns", "left_anti").checkpoint()
+        registered = open_.where(F.lit(False)).select("checksum", "_ord")
+        while not open_.isEmpty():
+            of_checksum = open_.groupBy("checksum").agg(F.min("_ord").alias("_c"))
+            of_name = open_.groupBy("_ns").agg(F.min("_ord").alias("_n"))
+            new = (
+                open_.join(of_checksum, "checksum").join(of_name, "_ns")
+                .where(F.col("_ord").eqNullSafe(F.col("_c")) & F.col("_ord").eqNullSafe(F.col("_n")))
+                .select("checksum", "_ns", "_ord").checkpoint()
             )
-        )
-        new_so_far = new_so_far.unionByName(
-            now.where(F.col("outcome") == NEW).select("checksum", "_ns", "_ord")
-        ).checkpoint()
-        open_ = x.where(F.col("outcome").isNull()).select("file_path", "checksum", "_ord", "_ns", "_reg_clash")
+            registered = registered.union(new.select("checksum", "_ord"))
+            open_ = open_.join(new.select("checksum"), "checksum", "left_anti").join(new.select("_ns"), "_ns", "left_anti").checkpoint()
     else:
-        raise RuntimeError("document registration did not settle")
-
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        registered = open_.groupBy("checksum").agg(F.min("_ord").alias("_ord"))
+    first = registered.withColumnRenamed("_ord", "_first")
+    outcome = (
+        F.when(F.col("_known").isNotNull() | (F.col("_first") < F.col("_ord")), EXISTING)
+        .when(F.col("_first").eqNullSafe(F.col("_ord")), NEW).otherwise(REFUSED)
+    )
+    return (
+        base.join(known, "checksum", "left").join(first, "checksum", "left").withColumn("outcome", outcome)
+        .select("file_path", "outcome", F.when(F.col("outcome") != REFUSED, F.coalesce("_known", "checksum")).alias("document_id"))
+    )
 
 
 def registry_rows(files: DataFrame, outcomes: DataFrame, source: str) -> DataFrame:

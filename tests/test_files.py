@@ -70,3 +70,17 @@ def test_ranking_within_a_hot_group_matches_row_number(spark):
     want = {(r.folder, r.file_path): r.position
             for r in df.select("*", F.row_number().over(w).alias("position")).collect()}
     assert got == want
+
+
+def test_ranking_many_folders_keeps_every_row(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from millrace.sources.listing import scan_folder
+
+    # Enough rows that sampled range boundaries differ between two samplings.
+    path = F.format_string("/drop/%05d/f%06d.csv", F.pmod(F.xxhash64("id"), F.lit(20_000)), "id")
+    files = spark.range(500_000).select(path.alias("file_path")).withColumn("filename", F.substring_index("file_path", "/", -1))
+    w = Window.partitionBy("folder").orderBy("file_path")
+    got = scan_folder(files).withColumn("want", F.row_number().over(w))
+    assert got.agg(F.count("*"), F.sum((F.col("position") == F.col("want")).cast("int")), F.count_distinct("filename")).first()[:] == (500_000,) * 3

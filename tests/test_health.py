@@ -60,3 +60,15 @@ def test_late_arrivals_match_python(spark, tiny):
         want.append((kind, month, n, dated, late, pct))
     got = [tuple(r) for r in jobs.late_arrivals(spark, tiny).collect()]
     assert got == want
+
+
+def test_written_times_do_not_move_with_the_session_zone(spark):
+    from millrace.plans.questions import iso_text
+
+    held = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00' a, TIMESTAMP_NTZ '2024-03-10 02:30:00.12' b, CAST(NULL AS TIMESTAMP_NTZ) c")
+        assert df.select(*[iso_text(df[c]) for c in "abc"]).first()[:] == ("2024-03-10T02:30:00", "2024-03-10T02:30:00.120000", None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", held)

@@ -210,3 +210,23 @@ def test_registration_rounds_match_sequential_walk(spark):
         files_df = spark.createDataFrame(files, "file_path string, filename string, file_size_bytes long, checksum string")
         got = {r.file_path: (r.outcome, r.document_id) for r in R.register_documents(files_df, reg_df).collect()}
         assert got == sequential_registration(sorted(files), registry), trial
+
+
+def test_many_copies_of_a_refused_file_settle(spark):
+    first = ("/in/0.csv", "a.csv", 10, "c1")
+    copies = [(f"/in/{i:05d}/a.csv", "a.csv", 10, "c2") for i in range(1, 600)]
+    renamed = [("/in/5/b.csv", "b.csv", 10, "c2"), *((f"/in/6/{i:05d}.csv", f"{i}.csv", 10, "c3") for i in range(400))]
+    files = [first, *copies, *renamed]
+    registry = [("x", "x", f"{i}.csv", 10) for i in range(399)]
+    got = {r.file_path: (r.outcome, r.document_id) for r in R.register_documents(
+        spark.createDataFrame(files, "file_path string, filename string, file_size_bytes long, checksum string"),
+        spark.createDataFrame(registry, "id string, checksum string, filename string, file_size_bytes long")).collect()}
+    assert got == sequential_registration(sorted(files), registry)
+
+
+def test_a_raw_row_without_a_result_fails(spark):
+    columns = dict.fromkeys(L.RAW_INPUT["inspection"]) | {"inspection_id": "I1", "site": "S", "inspection_date": "2024-01-02"}
+    schema = "file_path string, row_num long, " + ", ".join(f"{c} string" for c in columns)
+    rows = spark.createDataFrame([("/a.csv", 2, *columns.values())], schema)
+    stored = spark.createDataFrame([], "inspection_id string")
+    assert "inspection_result" in L.inspection_records_raw(rows, stored).first().error
