@@ -44,12 +44,13 @@ class _Words(dict):
     def ids(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         new = list(set(words).difference(self))
-        if len(self) + len(new) > HELD:
-            self.clear()
-            new = list(set(words))
-        for w, e in zip(new, self.encoder.encode_batch(new, add_special_tokens=False)):
-            self[w] = np.array(e.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        if not new:
+            return b"".join(map(self.__getitem__, words))
+        found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, self.encoder.encode_batch(new, add_special_tokens=False))}
+        ids = b"".join([self.get(w) or found.get(w, b"") for w in words])
+        if len(self) < HELD:  # common words come early and stay
+            self.update(found)
+        return ids
 
 
 @functools.cache

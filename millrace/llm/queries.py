@@ -46,7 +46,7 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, places and a digest of the secrets in each document."""
     found = secrets.scan(read_table(spark, data_dir, "documents"))
-    count = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    count = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) AS long)").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in secrets.RULES if r.base]))
     return found.select("doc_id", *count, F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
 

@@ -139,7 +139,9 @@ def scores(docs: DataFrame, held_out: str = "held_out", text: str = "text", key:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            w, n = np.unique(_tokens(b.column(0))[0], return_counts=True)
+            some = [np.unique(_tokens(b.column(0).slice(k, BATCH))[0], return_counts=True) for k in range(0, b.num_rows, BATCH)]
+            w, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x for x, _ in some)]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([np.zeros(0), *(x for _, x in some)]), len(w)).astype(np.int64)
             yield pa.record_batch([pa.array(w.view(np.int64)), pa.array(n)], names=["w", "n"])
 
     counts = saved(train.mapInArrow(tally, "w long, n long").groupBy("w").agg(F.sum("n").alias("n")), "counts")
