@@ -19,7 +19,8 @@ def test_patterns_serve_the_demand_with_little_room_left():
     found = packing.patterns(demand)
     assert (sum(p * t for p, t in found) == demand).all()
     assert all(p @ np.arange(1, 65) <= 64 for p, _ in found)
-    assert sum(t for _, t in found) <= 1.003 * (demand @ np.arange(1, 65)) / 64 + 5
+    # The linear program's dual, solved to optimality, proves that no packing takes fewer than 69,687.
+    assert 69_687 <= sum(t for _, t in found) <= 1.001 * 69_687
     assert packing.patterns(np.zeros(8, int)) == []
 
 
