@@ -22,6 +22,16 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, label: str) -> DataFrame:
+    """As ``saved``, but bucketed by ``key``: joins on it don't shuffle these rows again."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(parts, key).option("path", path).format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` of every node in ``links`` (longs ``a``, ``b``): the
     smallest node that it reaches.

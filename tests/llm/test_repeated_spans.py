@@ -4,10 +4,15 @@ import hashlib
 import random
 from collections import Counter
 
-from millrace.llm.repeated_spans import LENGTH, without_repeats
+import pytest
 
+from millrace.llm import repeated_spans
+from millrace.llm.repeated_spans import LARGEST, LENGTH, without_repeats
 
-def test_removed_bytes_match_a_lookup_of_all_strings(spark):
+
+@pytest.mark.parametrize("largest", [LARGEST, 3000, 0])
+def test_removed_bytes_match_a_lookup_of_all_strings(spark, monkeypatch, largest):
+    monkeypatch.setattr(repeated_spans, "LARGEST", largest)
     rng = random.Random(6)
     def prose(n):
         return "".join(rng.choice("abcdé fgh") for _ in range(n))
