@@ -32,7 +32,7 @@ def days_open(opened_at: Column | str, closed_at: Column | str, as_of: Column) -
 
 def _idiv(a: Column, b: Column) -> Column:
     """Floor division of non-negative longs, exact."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    return F.call_function("div", a, b)
 
 
 def _as_pct(hundredths: Column) -> Column:

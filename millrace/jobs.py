@@ -349,7 +349,8 @@ def append_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- files and registry
 
 def scan_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listing.scan_folder(_t(spark, data_dir, "landing_files"))
+    """CSV files of each landing folder, in path order."""
+    return listing.scan_folder(_t(spark, data_dir, "landing_files")).orderBy("file_path")
 
 
 def _all_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,8 +171,9 @@ def overdue_ncrs(ncrs: DataFrame, inspections: DataFrame, registry: DataFrame, a
 
 # ---------------------------------------------------------------- Question 3
 
-def _top_by_share(groups: DataFrame, total: Column, limit: int) -> DataFrame:
-    """Top ``limit`` categories by count; share of ``total`` (all groups, before the limit)."""
+def _top_by_share(groups: DataFrame, limit: int) -> DataFrame:
+    """Top ``limit`` categories by count; share of all groups' counts, before the limit."""
+    total = groups.select(F.sum("failure_count")).scalar()
     top = groups.orderBy(
         F.col("failure_count").desc(), F.col("category").asc(), *[F.col(c).asc_nulls_last() for c in groups.columns[2:]]
     ).limit(limit)
@@ -196,8 +197,7 @@ def top_suppliers(inspections: DataFrame, from_date=None, to_date=None, limit: i
     groups = fails.groupBy(F.col("supplier").alias("category")).agg(
         F.count(F.lit(1)).alias("failure_count")
     )
-    total = fails.select(F.count(F.lit(1))).scalar()
-    return _top_by_share(groups, total, limit)
+    return _top_by_share(groups, limit)
 
 
 def top_parts(inspections: DataFrame, from_date=None, to_date=None, limit: int = 10) -> DataFrame:
@@ -214,8 +214,7 @@ def top_parts(inspections: DataFrame, from_date=None, to_date=None, limit: int =
         .alias("category"),
         "failure_count", "part_number", "part_description",
     )
-    total = fails.select(F.count(F.lit(1))).scalar()
-    return _top_by_share(groups, total, limit)
+    return _top_by_share(groups, limit)
 
 
 def top_machines(maintenance: DataFrame, from_date=None, to_date=None, limit: int = 10) -> DataFrame:
