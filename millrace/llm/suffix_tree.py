@@ -1,14 +1,15 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 A state of the tree is a context, the last one to ``DEPTH`` words. A context becomes a
-state if it is frequent and if the words that follow it differ, by a likelihood-ratio
-test, from those that follow its shorter suffix. Each word is scored in the longest
-suffix that is a state, with counts smoothed towards the next shorter one.
-
-Contexts and their distributions name the commonest words only; all other words are
-one class there, shared out by their own frequency. So the tree has a fixed largest
-size and can be sent to every task, while word counts, which grow with the corpus,
-are joined.
+state if the words that follow it differ, by a likelihood-ratio test, from those that
+follow its shorter suffix. Each word is scored in the longest suffix that is a state,
+with counts smoothed towards the next shorter one.
+
+Every sequence of words that occurs ``LEAST`` times is counted, so the tree grows with
+the corpus. In a state, the words that follow it less often are one class, shared out as
+in the shorter context. The score is then a sum: a sequence adds what its last word gains
+after the others, and what its being a context changes for that class. So texts are
+scored by looking up their sequences. The commonest go to every task; the others are joined.
 """
 
 from __future__ import annotations
@@ -21,18 +22,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.words import utf8, word_hashes
+from millrace.llm.words import mix, utf8, word_hashes
 from millrace.llm.work import saved
 
 DEPTH = 3
-#: Words that contexts and distributions name.
-NAMED = 256
-#: Least share of all tokens that a context precedes; at most 1 / SHARE contexts of a length have it.
-SHARE = 0.0005
+#: Times that a sequence of words occurs, at least, to be counted on its own.
+LEAST = 20
 #: Weight, in tokens, of the shorter context's distribution.
 PRIOR = 50.0
-#: Commonest words whose counts go to every task (16 bytes each); the others are joined.
-COMMON = 100_000
+#: Commonest words and sequences that go to every task (32 bytes each); the others are joined.
+COMMON = 500_000
+#: Remainders, as a power of two, by which tasks rule out hashes that a table doesn't hold.
+BITS = 26
 END = np.uint64(1)
 BATCH = 500
 
@@ -44,87 +45,99 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, at[1:], END), at + np.arange(len(at))
 
 
-class Tree:
-    """Ranks of the named words; for each length, which context follows from the shorter
-    one and a word; and each context's gain, log10 of its distribution over the root's."""
-
-    def __init__(self, named: np.ndarray, root: np.ndarray):
-        order = np.argsort(named)
-        self.named, self.rank, self.root = named[order], order, root
-        self.follow: list[np.ndarray] = []
-        self.spread: list[np.ndarray] = []
-        self.state: list[np.ndarray] = []
-
-    def classes(self, tokens: np.ndarray) -> np.ndarray:
-        k = np.minimum(np.searchsorted(self.named, tokens), len(self.named) - 1)
-        return np.where(self.named[k] == tokens, self.rank[k], len(self.named))
-
-    def contexts(self, classes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        """For each length, the context before every token, -1 where there is none."""
-        ends, found = np.zeros(len(classes), np.int64), []
-        for follow in self.follow:
-            ends = np.where(ends >= 0, follow[ends, classes], -1)  # ends at this token
-            before = np.concatenate([[-1], ends[:-1]])
-            before[starts[:-1]] = -1
-            found.append(before)
-            ends = before
-        return found
-
-    def distribution(self, last: list[int]) -> np.ndarray:
-        """Of the longest state that is a suffix of the words in ``last``."""
-        for size in range(len(last), 0, -1):
-            at = 0
-            for k, word in enumerate(last[-size:]):
-                at = self.follow[k][at, word] if at >= 0 else -1
-            if at >= 0 and self.state[size - 1][at]:
-                return self.spread[size - 1][at]
-        return self.root
-
-    def gains(self) -> list[np.ndarray]:
-        return [np.log10(s / self.root) for s in self.spread]
-
-
-def _grow(train: DataFrame, tree: Tree, total: int) -> None:
-    """Adds the contexts of the next length to the tree."""
-    words = len(tree.named) + 1
-    names: list[list[int]] = [[]]
-    counts = np.rint(tree.root * total)[None]
-    for size in range(1, DEPTH + 1):
-        # A context is a word put after a shorter context; its own count is known from there.
-        old, word = np.nonzero(counts[:, :-1] >= max(2, SHARE * total))
-        if not len(old):
-            return
-        names = [[*names[o], int(w)] for o, w in zip(old, word)]
-        follow = np.full((len(counts), words), -1, np.int64)
-        follow[old, word] = np.arange(len(old))
-        tree.follow.append(follow)
-
-        def count(batches: Iterator[pa.RecordBatch], n: int = len(old)) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(n * words, np.int64)
+def _before(x: np.ndarray) -> np.ndarray:
+    """What ``x`` has for the token before."""
+    return np.concatenate([np.zeros(1, x.dtype), x[:-1]])
+
+
+def _sequences(tokens: np.ndarray, starts: np.ndarray, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hash of the sequence that ends at every token, and whether the
+    text has one there. Without its last word it is the shorter one of the token before."""
+    place = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts))
+    found = [(tokens, place >= 0)]
+    while len(found) < longest:
+        found.append((mix(_before(found[-1][0]) * np.uint64(0x9E3779B97F4A7C15) + tokens), place >= len(found)))
+    return found
+
+
+def _marks(table: DataFrame) -> np.ndarray:
+    """A bit for each remainder of the hashes ``h``. Its size is fixed; in a large table
+    more bits are set, and fewer other hashes are ruled out early."""
+    low = F.col("h").bitwiseAND(F.lit((1 << BITS) - 1).cast("long"))
+    parts = table.groupBy(F.shiftright(low, 15).alias("part")).agg(F.bitmap_construct_agg(low % 32768).alias("bits")).toArrow()
+    marks = np.zeros((1 << BITS - 15, 4096), np.uint8)
+    for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist()):
+        marks[part] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _marked(marks: np.ndarray, h: np.ndarray) -> np.ndarray:
+    low = h & np.uint64((1 << BITS) - 1)
+    return (marks[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _grow(train: DataFrame, counts: DataFrame, total: int, size: int) -> DataFrame:
+    """``h, n, gain`` of the sequences that change a score, log10; a sequence can have two rows."""
+    shorter = counts.where(F.col("n") >= LEAST).select(F.col("w").alias("h"), "n", ((F.col("n") + 1) / (total + size + 1)).alias("q"))
+    levels, marks = [], [_marks(shorter)]
+    for length in range(2, DEPTH + 2):
+        # A frequent sequence is frequent without its first and without its last word.
+        def count(batches: Iterator[pa.RecordBatch], length: int = length, known: np.ndarray = marks[-1]) -> Iterator[pa.RecordBatch]:
             for b in batches:
+                some = [np.zeros(0, np.uint64)]
                 for k in range(0, b.num_rows, BATCH):
-                    tokens, starts = _tokens(b.column(0).slice(k, BATCH))
-                    classes = tree.classes(tokens)
-                    before = tree.contexts(classes, starts)[-1]
-                    code = (before * words + classes)[before >= 0]
-                    sums += np.bincount(code, minlength=len(sums))
-            code = np.flatnonzero(sums)
-            yield pa.record_batch([pa.array(code), pa.array(sums[code])], names=["code", "n"])
-
-        table = train.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(len(old) * words)
-        counts[table.column("code").to_numpy()] = table.column("n").to_numpy()
-        counts = counts.reshape(-1, words)
-        spread, state = np.zeros(counts.shape), np.zeros(len(old), bool)
-        for c, own in enumerate(counts):
-            shorter = tree.distribution(names[c][1:])
-            seen = own > 0
-            ratio = 2 * (own[seen] * np.log(own[seen] / own.sum() / shorter[seen])).sum() if seen.any() else 0
-            free = max(1, seen.sum() - 1)
-            state[c] = ratio > free + 3 * np.sqrt(2 * free)
-            spread[c] = (own + PRIOR * shorter) / (own.sum() + PRIOR)
-        tree.spread.append(spread)
-        tree.state.append(state)
+                    *_, (short, there), (h, whole) = _sequences(*_tokens(b.column(0).slice(k, BATCH)), length)
+                    there = there & _marked(known, short)
+                    some.append(h[whole & there & _before(there)])
+                h, n = np.unique(np.concatenate(some), return_counts=True)
+                yield pa.record_batch([pa.array(h.view(np.int64)), pa.array(n)], names=["h", "n"])
+
+        levels.append(saved(train.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST), "sequences"))
+        marks.append(_marks(levels[-1]))
+
+    levels_of = range(len(levels))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Frequent sequences without their last word and without their first."""
+        for b in batches:
+            some: list[list[np.ndarray]] = [[] for _ in levels_of]
+            for k in range(0, b.num_rows, BATCH):
+                found = _sequences(*_tokens(b.column(0).slice(k, BATCH)), DEPTH + 1)
+                for i in levels_of:
+                    (short, _), (h, whole) = found[i], found[i + 1]
+                    use = whole & _marked(marks[i + 1], h)
+                    h, at = np.unique(h[use], return_index=True)
+                    some[i].append(np.stack([h, _before(short)[use][at], short[use][at]]))
+            for i in levels_of:
+                if some[i]:
+                    rows = np.concatenate(some[i], axis=1)
+                    rows = rows[:, np.unique(rows[0], return_index=True)[1]].view(np.int64)
+                    yield pa.record_batch([pa.array(np.full(rows.shape[1], i)), *map(pa.array, rows)], names=["level", "h", "context", "suffix"])
+
+    split = saved(train.mapInArrow(parts, "level long, h long, context long, suffix long").groupBy("level", "h").agg(F.min("context").alias("context"), F.min("suffix").alias("suffix")), "parts")
+    gains = None
+    for i, level in enumerate(levels):
+        named = (
+            level.join(split.where(F.col("level") == i).drop("level"), "h")
+            .join(shorter.select(F.col("h").alias("suffix"), F.col("q").alias("short")), "suffix")
+            .join(shorter.select(F.col("h").alias("context"), F.col("n").alias("times")), "context")
+        )
+        other, left = F.col("times") - F.col("named"), F.greatest(1 - F.col("short"), F.lit(1e-12))
+        ratio = 2 * (F.col("ratio") + F.when(other > 0, other * F.log(other / F.col("times") / left)).otherwise(0))
+        free = F.greatest(F.col("words") - F.when(other > 0, 0).otherwise(1), F.lit(1))
+        states = saved(
+            named.groupBy("context", "times").agg(
+                F.sum("n").alias("named"), F.sum("short").alias("short"), F.count("*").alias("words"),
+                F.sum(F.col("n") * F.log(F.col("n") / F.col("times") / F.col("short"))).alias("ratio"))
+            .where(ratio > free + 3 * F.sqrt(2 * free))
+            .select("context", "times", F.log10((other + PRIOR * left) / (F.col("times") + PRIOR) / left).alias("rest")), "states")
+        q = F.when(F.col("rest").isNull(), F.col("short")).otherwise((F.col("n") + PRIOR * F.col("short")) / (F.col("times") + PRIOR))
+        shorter = saved(
+            named.join(states.drop("times"), "context", "left")
+            .select("h", "n", q.alias("q"), (F.log10(q / F.col("short")) - F.col("rest")).alias("gain")), "level")
+        new = shorter.where("gain IS NOT NULL").select("h", "n", "gain").union(states.select("context", "times", "rest"))
+        gains = new if gains is None else gains.union(new)
+    return gains
 
 
 def scores(docs: DataFrame, held_out: str = "held_out", text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -146,52 +159,57 @@ def scores(docs: DataFrame, held_out: str = "held_out", text: str = "text", key:
 
     counts = saved(train.mapInArrow(tally, "w long, n long").groupBy("w").agg(F.sum("n").alias("n")), "counts")
     total, size = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    common = counts.orderBy(F.desc("n"), "w").limit(COMMON).toArrow()
-    word, n = (np.ascontiguousarray(common.column(c).to_numpy()) for c in ("w", "n"))
-    word = word.view(np.uint64)
-    root = (n[:NAMED] + 1) / (total + size + 1)
-    tree = Tree(word[:NAMED] if total else np.array([END]), np.append(root, 1 - root.sum()) if total else np.array([0.5, 0.5]))
+    entries = counts.select(F.col("w").alias("h"), "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("logs"), F.lit(0.0).alias("gain"))
+    longer = np.zeros(1 << BITS - 3, np.uint8)
     if total:
-        _grow(train, tree, total)
-    gains, order = tree.gains(), np.argsort(word)
-    word, logs = np.append(word[order], np.uint64(2**64 - 1)), np.append(np.log10(n[order] + 1), 0)
+        gains = _grow(train, counts, total, size)
+        entries = saved(
+            entries.union(gains.select("h", "n", F.lit(0), F.lit(0.0), "gain"))
+            .groupBy("h").agg(F.max("n").alias("n"), F.sum("known").alias("known"), F.sum("logs").alias("logs"), F.sum("gain").alias("gain")), "entries")
+        longer = _marks(entries.where("known = 0"))
+    common = entries.orderBy(F.desc("n"), "h").limit(COMMON).toArrow()
+    held = np.ascontiguousarray(common.column("h").to_numpy()).view(np.uint64)
+    order = np.argsort(held)
+    held = np.append(held[order], np.uint64(2**64 - 1))
+    values = [np.append(common.column(c).to_numpy()[order], 0) for c in ("known", "logs", "gain")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with what is known here, and one for each of its other words."""
+        """A row for each text with what is known here, and one for each of its other words and sequences."""
         row = TaskContext.get().partitionId() << 33
         for b in batches:
             for k in range(0, b.num_rows, BATCH):
                 part = b.slice(k, BATCH)
                 tokens, starts = _tokens(part.column(2))
-                classes = tree.classes(tokens)
-                gain, open_ = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-                for before, state, own in reversed(list(zip(tree.contexts(classes, starts), tree.state, gains))):
-                    use = open_ & (before >= 0)
-                    use[use] = state[before[use]]
-                    gain[use] = own[before[use], classes[use]]
-                    open_ &= ~use
-                at = np.searchsorted(word[:-1], tokens)
-                here = word[at] == tokens
-                at = np.where(here, at, len(word) - 1)
                 rows = row + np.arange(part.num_rows)
                 row += part.num_rows
-                sums = [np.add.reduceat(x, starts[:-1]) for x in (here.astype(np.int64), logs[at], gain)]
+                text_of = np.repeat(rows, np.diff(starts))
+                sums, others = [np.zeros(part.num_rows) for _ in values], []
+                for length, (h, use) in enumerate(_sequences(tokens, starts, DEPTH + 1)):
+                    if length:
+                        use = use & _marked(longer, h)
+                    h, text = h[use], text_of[use]
+                    at = np.searchsorted(held[:-1], h)
+                    here = held[at] == h
+                    for sum_, value in zip(sums, values):
+                        sum_ += np.bincount(text[here] - rows[0], value[at[here]], part.num_rows)
+                    others.append(np.stack([text[~here].astype(np.uint64), h[~here]]))
                 none = pa.nulls(part.num_rows, pa.int64())
-                names = ["row", "doc_id", "held_out", "w", "n", "known", "logs", "gain"]
-                yield pa.record_batch([pa.array(rows), part.column(0), part.column(1), none, pa.array(np.diff(starts)), *map(pa.array, sums)], names=names)
-                text_of = np.repeat(rows, np.diff(starts))[~here]
-                pairs, times = np.unique(np.stack([text_of.astype(np.uint64), tokens[~here]]), axis=1, return_counts=True)
+                names = ["row", "doc_id", "held_out", "h", "n", "known", "logs", "gain"]
+                yield pa.record_batch([pa.array(rows), part.column(0), part.column(1), none, pa.array(np.diff(starts)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])], names=names)
+                pairs = np.concatenate(others, axis=1)
+                times = np.ones(pairs.shape[1], np.int64)
                 rest = [pa.nulls(len(times), t) for t in (pa.int64(), pa.bool_())]
                 more = [pa.nulls(len(times), t) for t in (pa.int64(), pa.float64(), pa.float64())]
                 yield pa.record_batch([pa.array(pairs[0].astype(np.int64)), *rest, pa.array(np.ascontiguousarray(pairs[1]).view(np.int64)), pa.array(times), *more], names=names)
 
     parts = saved(docs.select(F.col(key).cast("long"), F.col(held_out).cast("boolean"), F.col(text)).mapInArrow(
-        read, "row long, doc_id long, held_out boolean, w long, n long, known long, logs double, gain double"), "parts")
+        read, "row long, doc_id long, held_out boolean, h long, n long, known long, logs double, gain double"), "parts")
     rare = (
-        parts.where("w IS NOT NULL").select("row", "w", F.col("n").alias("times")).join(counts, "w")
-        .groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
+        parts.where("h IS NOT NULL").select("row", "h", F.col("n").alias("times")).join(entries.drop("n"), "h")
+        .groupBy("row").agg(*[F.sum(F.col("times") * F.col(c)).alias(f"more_{c}") for c in ("known", "logs", "gain")])
     )
-    base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n") * float(np.log10(total + size + 1))
-    return parts.where("w IS NULL").join(rare, "row", "left").select(
-        "doc_id", "held_out", F.col("n").alias("n_tokens"), (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    known, logs, gain = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in ("known", "logs", "gain"))
+    base = logs - F.col("n") * float(np.log10(total + size + 1))
+    return parts.where("h IS NULL").join(rare, "row", "left").select(
+        "doc_id", "held_out", F.col("n").alias("n_tokens"), known.alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + gain).alias("score"))

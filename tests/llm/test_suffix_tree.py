@@ -32,3 +32,51 @@ def test_scores(spark):
     assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
     assert suffix_tree.scores(docs.where("held_out")).where("n_known > 0").count() == 0
     assert suffix_tree.scores(docs.where("false")).count() == 0
+
+
+def test_repeated_phrases_of_rare_words_are_learned(spark):
+    rng = random.Random(4)
+    phrases = [[f"p{i}x{k}" for k in range(5)] for i in range(8)]
+    texts = [" ".join(f"w{rng.randrange(400)}" for _ in range(1000)) for _ in range(80)]
+    texts += [" ".join(p) for p in phrases for _ in range(40)]
+    rows = [(i, t, False) for i, t in enumerate(texts)] + [(-1 - i, " ".join(p), True) for i, p in enumerate(phrases)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(4)
+    got = [r for r in suffix_tree.scores(docs).collect() if r.held_out]
+    assert len(got) == 8 and all(r.score > r.base_score + 8 for r in got)
+
+
+def test_scores_match_a_plain_tree(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(400):
+        out = ["a"]
+        for _ in range(rng.choice([0, 5, 40])):
+            out.append(rng.choice("abcd" if out[-2:] == ["b", "a"] else "aef" if out[-1] == "a" else "abcdefgh"))
+        texts.append(" ".join(out))
+    tokens = [[*t.split(), ""] for t in texts]
+    n = Counter(tuple(t[i:i + k]) for t in tokens for k in range(1, suffix_tree.DEPTH + 2) for i in range(len(t) - k + 1))
+    words = [w for w, in (g for g in n if len(g) == 1)]
+    total = sum(map(len, tokens))
+    tree = {(): {w: (n[w,] + 1) / (total + len(words) + 1) for w in words}}
+
+    def spread(context):
+        while context not in tree:
+            context = context[1:]
+        return tree[context]
+
+    for size in range(1, suffix_tree.DEPTH + 1):
+        for c in [g for g in n if len(g) == size and g[-1] and n[g] >= suffix_tree.LEAST]:
+            short, own = spread(c[1:]), {w: n[*c, w] for w in words if n[*c, w] >= suffix_tree.LEAST}
+            left, other = 1 - sum(short[w] for w in own), n[c] - sum(own.values())
+            ratio = 2 * (sum(k * math.log(k / n[c] / short[w]) for w, k in own.items()) + (other * math.log(other / n[c] / left) if other else 0))
+            free = max(1, len(own) - (not other))
+            if own and ratio > free + 3 * math.sqrt(2 * free):
+                rest = (other + suffix_tree.PRIOR * left) / (n[c] + suffix_tree.PRIOR) / left
+                tree[c] = {w: (own[w] + suffix_tree.PRIOR * p) / (n[c] + suffix_tree.PRIOR) if w in own else p * rest for w, p in short.items()}
+    assert {len(c) for c in tree} >= {0, 1, 2}
+    want = [sum(math.log10(spread(tuple(t[max(0, i - suffix_tree.DEPTH):i]))[w]) for i, w in enumerate(t)) for t in tokens]
+    docs = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean").repartition(4)
+    for common in (suffix_tree.COMMON, 5):
+        monkeypatch.setattr(suffix_tree, "COMMON", common)
+        got = sorted((r.doc_id, r.score) for r in suffix_tree.scores(docs).collect())
+        assert all(abs(s - want[i]) < 1e-6 for i, s in got) and len(got) == len(want)
