@@ -4,7 +4,10 @@ A pass hashes each vector to 64 bits, the sides of random planes it lies on, and
 sorts the vectors of a label by them. Close vectors agree on many leading bits, so
 they stand near each other; every vector is compared with its neighbours in the
 order. Other planes give other neighbours, and pairs found in any pass are joined
-into components. Within a component all vectors are then compared, in blocks, so
+into components. Trial passes measure how crowded each label is, that is how many bits
+its vectors share with others beyond their neighbours; the number of passes follows.
+Where so many would be needed that comparing all pairs is less work, that is done.
+ Within a component all vectors are then compared, in blocks, so
 that each one's links are counted in full.
 """
 
@@ -23,14 +26,23 @@ from millrace.llm.work import components, running_totals, saved
 WINDOW = 64
 #: Vectors compared with each other in one group of one task.
 BLOCK = 1024
+#: Passes that measure how crowded the labels are.
+TRIALS = 3
 
 
-def passes(largest: int, cosine: float, missed: float = 0.001) -> int:
-    """Passes after which a pair exactly at ``cosine`` is missed this seldom, where
-    ``largest`` vectors share a label: each pass finds it if its leading bits agree."""
-    agree = 1 - math.acos(cosine) / math.pi
-    found = agree ** max(0.0, math.log2(max(largest, 1) / WINDOW) + 1)
-    return max(2, math.ceil(math.log(missed) / math.log(max(1 - found, 1e-9))))
+def passes(shared: np.ndarray, cosine: float, missed: float = 0.001) -> int:
+    """Passes after which pairs exactly at ``cosine`` are missed this seldom on average.
+    ``shared`` has, for vectors of a label, the leading bits shared beyond the neighbours:
+    a pass finds a pair if it agrees on one bit more."""
+    depth, n = np.unique(shared, return_counts=True)
+    fails = 1 - (1 - math.acos(cosine) / math.pi) ** (depth + 1.0)
+    low, high = 1, 2
+    while n @ fails ** high > missed * n.sum():
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if n @ fails ** middle > missed * n.sum() else (low, middle)
+    return high
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -61,6 +73,16 @@ def _compare(cosine: float, count: bool):
     return run
 
 
+def _all_pairs(rows: DataFrame, group: str):
+    """``rows`` (``row, v, blocks``) of each ``group``, dealt so that any two meet once."""
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (
+        rows.withColumn("block", F.pmod(F.xxhash64("row"), "blocks")).select("row", "v", group, "block", other.alias("o"))
+        .select("row", "v", group, F.least("o", "block").alias("i"), F.greatest("o", "block").alias("j"), (F.col("block") > F.col("o")).cast("int").alias("side"))
+        .groupBy(group, "i", "j")
+    )
+
+
 def linked_vectors(vectors: DataFrame, cosine: float = 0.93, seed: int = 11) -> DataFrame:
     """One row per row of ``vectors`` (``vec_id, embedding, label``): ``vec_id``, ``n_links``,
     ``component_id`` (the smallest id reached over links) and ``kept`` (it is its own).
@@ -75,35 +97,48 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, seed: int = 11) ->
                        F.expr(f"label IS NOT NULL AND coalesce({finite.replace('(v,', '(embedding,')}, false)").alias("sound"),
                        F.col("embedding").cast("array<double>").alias("v")).withColumn("row", F.monotonically_increasing_id()), "vectors")
     sound = rows.where("sound")
-    most = sound.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
-    turns = passes(most, cosine)
 
     def hashed(batches):
         for b in batches:
             for size in sorted({len(x) for x in b.column("v")}):
                 some = b.filter(pa.array([len(x) == size for x in b.column("v")]))
-                v = _units(some.column("v"))
-                for turn in range(turns):
+                v, turns = _units(some.column("v")), some.column("turns").to_numpy()
+                for turn in range(turns.max()):
+                    use = turns > turn
                     planes = np.random.default_rng([seed, turn, size]).normal(size=(size, 64))
-                    order = np.packbits(v @ planes > 0, axis=1).view(">u8").ravel().astype(np.uint64)
-                    kind = [f"{turn}:{k}" for k in some.column("kind").to_pylist()]
-                    yield pa.record_batch([some.column("row"), pa.array(kind), pa.array((order ^ np.uint64(1 << 63)).view(np.int64)), pa.array(np.ones(len(v), np.int64))], names=["row", "turn", "order", "one"])
-
-    ranked = running_totals(sound.select("row", "kind", "v").mapInArrow(hashed, "row long, turn string, order long, one long"), "turn", ["order", "row"], "one", "rank")
+                    order = np.packbits(v[use] @ planes > 0, axis=1).view(">u8").ravel().astype(np.uint64)
+                    kind = [f"{turn}:{k}" for k in some.column("kind").filter(pa.array(use)).to_pylist()]
+                    yield pa.record_batch([some.column("row").filter(pa.array(use)), pa.array(kind), pa.array((order ^ np.uint64(1 << 63)).view(np.int64)), pa.array(np.ones(use.sum(), np.int64))], names=["row", "turn", "order", "one"])
+
+    def ordered(some: DataFrame) -> DataFrame:
+        return some.select("row", "kind", "v", "turns").mapInArrow(hashed, "row long, turn string, order long, one long")
+
+    def needed(table: pa.Table) -> pa.Table:
+        return pa.table({"kind": table.column("kind").slice(0, 1), "turns": pa.array([passes(np.repeat(table.column("shared").to_numpy(), table.column("n").to_numpy()), cosine)], pa.int64())})
+
+    # Copies share all bits and are linked, so only different hashes count as a crowd.
+    trial = ordered(sound.withColumn("turns", F.lit(TRIALS))).select("turn", "order", "one").distinct()
+    trial = running_totals(trial, "turn", ["order"], "one", "rank")
+    beyond = trial.select("turn", (F.col("rank") - WINDOW).alias("rank"), F.col("order").alias("far"))
+    shared = trial.join(beyond, ["turn", "rank"]).groupBy(F.expr("substring(turn, instr(turn, ':') + 1)").alias("kind"), F.expr("64L - length(bin(order ^ far))").alias("shared")).agg(F.count("*").alias("n"))
+    turns = shared.groupBy("kind").applyInArrow(needed, "kind string, turns long")
+    kinds = saved(
+        sound.groupBy("kind").agg(F.count("*").alias("size")).join(turns, "kind", "left")
+        .select("kind", F.coalesce("turns", F.lit(2)).alias("turns"), F.ceil(F.col("size") / BLOCK).alias("blocks"), (F.col("turns") * 2 * WINDOW >= F.col("size")).alias("whole")), "kinds")
+    dealt = sound.join(kinds, "kind")
+    ranked = running_totals(ordered(dealt.where("NOT coalesce(whole, false)")), "turn", ["order", "row"], "one", "rank")
     # Each block of the order meets the next one.
     block = F.expr(f"rank div {WINDOW}")
     spots = F.explode(F.array(F.struct(block.alias("i"), F.lit(0).alias("side")), F.struct((block - 1).alias("i"), F.lit(1).alias("side"))))
     spread = ranked.select("row", "turn", spots.alias("p")).select("row", "turn", "p.*").join(sound.select("row", "v"), "row")
     links = spread.groupBy("turn", "i").applyInArrow(_compare(cosine, False), "a long, b long")
+    links = links.union(_all_pairs(dealt.where("whole"), "kind").applyInArrow(_compare(cosine, False), "a long, b long"))
     groups = saved(components(links).join(sound.select("row", "vec_id", "v"), F.col("node") == F.col("row")), "groups")
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("vec_id").alias("component_id"))
-    members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    members = groups.join(sizes, "component")
     counted = (
-        members.select("row", "v", "component", "block", other.alias("o"))
-        .select("row", "v", "component", F.least("o", "block").alias("i"), F.greatest("o", "block").alias("j"), (F.col("block") > F.col("o")).cast("int").alias("side"))
-        .groupBy("component", "i", "j").applyInArrow(_compare(cosine, True), "a long, b long")
+        _all_pairs(members, "component").applyInArrow(_compare(cosine, True), "a long, b long")
         .groupBy("a").agg(F.sum("b").alias("n_links"))
     )
     known = members.select(F.col("row").alias("a"), "component_id").join(counted, "a")
