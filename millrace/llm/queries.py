@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import read_table
-from millrace.llm import embedding_dedup, exact_dedup, html_text, language_id, mixing, near_dedup, packing, repeated_spans, secrets, suffix_tree
+from millrace.llm import decontamination, embedding_dedup, exact_dedup, html_text, language_id, mixing, near_dedup, packing, repeated_spans, secrets, suffix_tree
 
 
 def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,12 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all documents, learned from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.expr("crc32(cast(doc_id AS string)) % 7 = 2"))
     return suffix_tree.scores(docs)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of ten words from benchmark items."""
+    found = decontamination.benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
