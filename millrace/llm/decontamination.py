@@ -75,7 +75,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, t
     their row. Other columns are ignored.
     """
     named = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("mark"))
-    cut = named.select("doc_id", "mark", words(F.col("text")).alias("w"))
+    # Cut once: both joins below read the words, the last step only their number.
+    cut = saved(named.select("doc_id", "mark", words(F.col("text")).alias("w")).withColumn("n_words", F.size("w").cast("long")), "words")
     windows = saved(_windows(benchmark, text, item, width), "windows")
     lengths = [r[0] for r in windows.select(F.least("size", F.lit(SHINGLE))).distinct().collect()] or [SHINGLE]
 
@@ -114,10 +115,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, t
     same = [F.col("h.doc_id").eqNullSafe(F.col("i.doc_id")), F.col("h.mark") == F.col("i.mark")]
     hits = runs.alias("h").join(items.alias("i"), same).select(F.col("h.doc_id").alias("of"), F.col("h.mark").alias("of_mark"), "spans", "items")
     hits = saved(hits, "hits")
-    # Words are counted without lower-casing first: the same runs, with A-Z among their characters.
-    counted = named.select("doc_id", "mark", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long").alias("n_words"))
     return (
-        counted.join(hits, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark")), "left")
+        cut.join(hits, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark")), "left")
         .select("doc_id", "n_words", F.coalesce("spans", F.expr("cast(array() AS array<struct<start: int, end: int>>)")).alias("spans"),
                 F.coalesce("items", F.expr("cast(array() AS array<string>)")).alias("items"))
     )
