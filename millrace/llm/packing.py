@@ -43,7 +43,7 @@ class _Words(dict):
 
     def ids(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self))
+        new = [w for w in set(words) if w not in self]
         if not new:
             return b"".join(map(self.__getitem__, words))
         found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, self.encoder.encode_batch(new, add_special_tokens=False))}
