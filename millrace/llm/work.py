@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -106,3 +109,29 @@ def running_totals(df: DataFrame, group: str, order: list[str], amount: str, nam
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)) - F.col("_first")).drop("_sum", "_first")
     found = placed.join(slices, (F.col("_slice") == F.col("_of")) & F.col(group).eqNullSafe(F.col("_group")))
     return found.select(*df.columns, (F.col("_before") + F.col("_offset")).alias(name))
+
+
+def joined_digests(df: DataFrame, group: str, order: str, piece: str, between: str) -> DataFrame:
+    """``group, sha256`` (lower-case hex): the digest of each group's strings ``piece`` by
+    ``order``, with ``between`` in between. Strings are hashed as they stream past, so a
+    group of any size takes no memory; no group may be null."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, digest = None, None
+        for b in batches:
+            names, found = [], []
+            for name, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                if name != last:
+                    if digest:
+                        names.append(last)
+                        found.append(digest.hexdigest())
+                    last, digest = name, hashlib.sha256()
+                else:
+                    text = between + text
+                digest.update(text.encode())
+            yield pa.record_batch([pa.array(names, b.schema.field(0).type), pa.array(found, pa.string())], names=[group, "sha256"])
+            kind = b.schema.field(0).type
+        if digest:
+            yield pa.record_batch([pa.array([last], kind), pa.array([digest.hexdigest()])], names=[group, "sha256"])
+
+    sorted_ = df.repartition(group).sortWithinPartitions(group, order).select(group, piece)
+    return sorted_.mapInArrow(run, StructType([df.schema[group]]).add("sha256", "string"))
