@@ -8,13 +8,13 @@ appended since, and writes only ever add new files under the store folder.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-# Landing layer: what ingestion receives.
-LANDING_TABLES = ("landing_files", "inspection_rows", "ncr_rows", "maintenance_rows", "doc_texts")
 # Store layer: what loads leave behind.
 STORE_TABLES = ("doc_registry", "run_log", "inspection_facts", "ncr_facts", "maintenance_facts")
 
@@ -59,6 +59,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("downtime_hours", T.DecimalType(6, 2)), ("technician", STR), ("description", STR),
         ("parts_replaced", STR), ("notes", STR), ("created_at", NTZ), ("updated_at", NTZ),
     ),
+    # What was decided about each file when it was first seen, so that a rerun decides the same.
+    "file_decisions": _schema(
+        ("batch_id", STR), ("file_path", STR), ("checksum", STR), ("outcome", STR), ("document_id", STR),
+    ),
     # Errors as data: one row per rejected input row.
     "rejects": _schema(
         ("batch_id", STR), ("document_id", STR), ("file_path", STR), ("kind", STR),
@@ -87,9 +91,11 @@ KEYS = {
     "maintenance_facts": "event_id",
 }
 
+# Audit tables keep a folder for each batch, so a batch never reads what others wrote.
+BATCH_TABLES = ("run_log", "file_decisions", "rejects", "receipts", "path_receipts")
+
 # Fact table of each record kind.
 FACT_TABLE = {"inspection": "inspection_facts", "ncr": "ncr_facts", "maintenance": "maintenance_facts"}
-ROW_TABLE = {"inspection": "inspection_rows", "ncr": "ncr_rows", "maintenance": "maintenance_rows"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -164,21 +170,31 @@ class Store:
         return conform(base, SCHEMAS[name]).unionByName(conform(extra, SCHEMAS[name]))
 
     def append(self, name: str, df: DataFrame) -> None:
+        if name in BATCH_TABLES:
+            raise ValueError(f"{name} is written batch by batch")
         conform(df, SCHEMAS[name]).write.mode("append").parquet(self.path(name))
 
-    def append_absent(self, name: str, df: DataFrame, keys: tuple[str, ...]) -> None:
-        """Append the rows of ``df`` whose ``keys`` are not stored yet, so that
-        writing the same rows again (a replayed batch) adds nothing."""
-        stored = self.table(name).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = df[k].eqNullSafe(stored[f"_s_{k}"])
-            cond = c if cond is None else cond & c
-        self.append(name, df.join(stored, cond, "left_anti"))
-
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace the appended part of ``name`` (the base snapshot stays)."""
-        conform(df, SCHEMAS[name]).write.mode("overwrite").parquet(self.path(name))
+    def _batch_path(self, name: str, batch_id: str) -> str:
+        if not re.fullmatch(r"[\w.-]+", batch_id):
+            raise ValueError(f"a batch id may hold letters, digits, '_', '.' and '-' only, got {batch_id!r}")
+        return f"{self.path(name)}/batch_id={batch_id}"
+
+    def batch(self, name: str, batch_id: str) -> DataFrame:
+        """The rows of an audit table that one batch wrote; no other batch's files are read."""
+        stored = T.StructType([f for f in SCHEMAS[name].fields if f.name != "batch_id"])
+        try:
+            rows = self.spark.read.schema(stored).parquet(self._batch_path(name, batch_id))
+        except AnalysisException:
+            rows = self.spark.createDataFrame([], stored)
+        return conform(rows.withColumn("batch_id", F.lit(batch_id)), SCHEMAS[name])
+
+    def append_batch(self, name: str, df: DataFrame, batch_id: str, keys: tuple[str, ...]) -> None:
+        """Append the rows of ``df`` to an audit table under ``batch_id``, but for those whose
+        ``keys`` the same batch wrote before, so that running a batch again adds nothing."""
+        stored = self.batch(name, batch_id).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+        same = [df[k].eqNullSafe(stored[f"_s_{k}"]) for k in keys]
+        new = conform(df.join(stored, same, "left_anti"), SCHEMAS[name])
+        new.drop("batch_id").write.mode("append").parquet(self._batch_path(name, batch_id))
 
 
 def layered_store(spark: SparkSession, data_dir: str, root: str) -> Store:

@@ -22,7 +22,7 @@ from .operators import loaders as loaders_op
 from .operators import normalize as norm_op
 from .plans import health, ingestion
 from .plans import questions as q
-from .session import new_work_dir
+from .session import new_work_dir, saved
 from .sources import listing, registry
 from . import streaming
 
@@ -285,30 +285,12 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(spark: SparkSession, data_dir: str, kind: str, mode: str) -> DataFrame:
     """Load one kind's landing rows into a store over ``data_dir``; return the per-file summary."""
     store = _store(spark, data_dir, f"load-{kind}-{mode}")
-    rows = _rows(spark, data_dir, kind)
-    stored = store.table(FACT_TABLE[kind])
-    if mode == "clean":
-        if kind == "inspection":
-            records = loaders_op.inspection_records(rows)
-        elif kind == "ncr":
-            records = loaders_op.ncr_records(rows, store.table("inspection_facts"))
-        else:
-            records = loaders_op.maintenance_records(rows)
-        records = records.checkpoint()
-        new = loaders_op.first_valid_new(records, stored, kind)
-    else:
-        if kind == "inspection":
-            records = loaders_op.inspection_records_raw(rows, stored)
-        elif kind == "ncr":
-            records = loaders_op.ncr_records_raw(rows, stored, store.table("inspection_facts"))
-        else:
-            records = loaders_op.maintenance_records_raw(rows, stored)
-        records = records.checkpoint()
-        new = loaders_op.raw_new(records, kind)
     batch = ingestion.Batch()
-    store.append(FACT_TABLE[kind], ingestion._facts(new, kind, batch).checkpoint())
-    store.append("rejects", loaders_op.rejects(records).withColumn("batch_id", F.lit(batch.batch_id)))
-    summary = loaders_op.load_summary(records, 10 if mode == "clean" else 5).checkpoint()
+    records, new = loaders_op.load(
+        kind, mode, _rows(spark, data_dir, kind), store.table(FACT_TABLE[kind]), store.table("inspection_facts"))
+    store.append(FACT_TABLE[kind], ingestion._facts(new, kind, batch))
+    store.append_batch("rejects", loaders_op.rejects(records), batch.batch_id, ("file_path", "kind", "row_num"))
+    summary = saved(loaders_op.load_summary(records, 10 if mode == "clean" else 5), "summary")
     cols = ["file_path", "rows_attempted", "rows_succeeded", "rows_failed", "status"]
     return summary.select(*cols, *(["error"] if mode == "clean" else []))
 
@@ -340,8 +322,9 @@ def load_maintenance_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspection rows a load appends: first valid row per new key; appended once."""
     store = _store(spark, data_dir, "append-if-absent")
-    records = loaders_op.inspection_records(_rows(spark, data_dir, "inspection")).checkpoint()
-    new = loaders_op.first_valid_new(records, store.table("inspection_facts"), "inspection").checkpoint()
+    _, new = loaders_op.load(
+        "inspection", "clean", _rows(spark, data_dir, "inspection"), store.table("inspection_facts"), store.table("inspection_facts"))
+    new = saved(new, "new-inspections")
     store.append("inspection_facts", ingestion._facts(new, "inspection", ingestion.Batch()))
     return new.select("inspection_id", "file_path", "row_num")
 
@@ -425,7 +408,7 @@ def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     batch = ingestion.Batch()
     out = registry.record_runs(retry, batch.batch_id, "RECEIVE", ts_lit(RUNS_AS_OF)).checkpoint()
-    store.append("run_log", out)
+    store.append_batch("run_log", out, batch.batch_id, ("run_id", "stage", "metadata"))
     return out
 
 

@@ -11,17 +11,17 @@ facts:
   skipped before any check and succeeds; the others are checked as written
   (no trimming, no synonyms) and stored or rejected.
 
-The first row per key is found with ``min_by`` - an aggregate that combines
-map-side, so a key repeated millions of times costs one partial row per
-task, never one task holding the whole group. Per-file summaries are plain
+Classified rows are written once with a number each. The first row per key is
+found on those numbers and the key alone, with an aggregate that combines
+map-side, so a key repeated millions of times costs one partial row per task,
+never one task holding the whole group; the winners' other columns are fetched
+afterwards, without sorting whole records. Per-file summaries are plain
 aggregates; the first errors of a file come from a row-number window whose
 limit is applied before the shuffle.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +38,10 @@ from .normalize import (
     normalize_ncrs,
     row_prefix,
 )
+from ..session import saved
+
+# Up to so many row numbers (8 bytes each) are left to be broadcast.
+BROADCAST_ROWS = 1_000_000
 
 # Errors the store itself raises when a value does not fit its column.
 NUMERIC_OVERFLOW = "numeric field overflow"
@@ -158,18 +162,30 @@ def maintenance_records(rows: DataFrame) -> DataFrame:
     ).withColumn("kind", F.lit("maintenance"))
 
 
+def kept(records: DataFrame, label: str) -> DataFrame:
+    """Classified rows written once, each with a number of its own (``_row``)."""
+    return saved(records.withColumn("_row", F.monotonically_increasing_id()), label)
+
+
 def first_valid_new(records: DataFrame, stored: DataFrame, kind: str) -> DataFrame:
-    """Valid rows whose key is not stored: the first per key by file order and row number."""
+    """Valid rows whose key is not stored: the first per key by file order and row number.
+
+    ``records`` come from :func:`kept`. Stored keys drop out first, and neither step
+    reads more than the key and the row's place.
+    """
     key = KEY[kind]
-    cols = ("file_path", "row_num", "document_id", *FACT_COLUMNS[kind])
-    firsts = (
-        records.where(F.col("error").isNull() & F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min_by(F.struct(*cols), F.struct("_order", "row_num")).alias("_r"))
-        .select("_r.*")
-    )
     known = stored.select(F.col(key).alias("_k"))
-    return firsts.join(known, firsts[key] == known["_k"], "left_anti")
+    valid = records.where(F.col("error").isNull() & F.col(key).isNotNull()).select(key, "_order", "row_num", "_row")
+    winners = saved(
+        valid.join(known, valid[key] == known["_k"], "left_anti")
+        .groupBy(key).agg(F.min(F.struct("_order", "row_num", "_row")).alias("_first"))
+        .select(F.col("_first._row").alias("_winner")),
+        "winners",
+    )
+    if winners.count() > BROADCAST_ROWS:
+        winners = winners.hint("shuffle_hash")  # a merge join would sort the whole records
+    found = records.join(winners, records["_row"] == F.col("_winner"), "left_semi")
+    return found.select("file_path", "row_num", "document_id", *FACT_COLUMNS[kind])
 
 
 # ---------------------------------------------------------------- raw mode
@@ -348,6 +364,27 @@ def raw_new(records: DataFrame, kind: str) -> DataFrame:
     return records.where(F.col("error").isNull() & ~F.col("skipped")).select(*cols)
 
 
+def load(kind: str, mode: str, rows: DataFrame, stored: DataFrame, inspections: DataFrame,
+         layout: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Classify the landing ``rows`` of one kind: all of them, written once, and those that
+    become new facts. NCR links resolve against ``inspections``."""
+    if mode == "clean":
+        records = {
+            "inspection": lambda: inspection_records(rows),
+            "ncr": lambda: ncr_records(rows, inspections),
+            "maintenance": lambda: maintenance_records(rows),
+        }[kind]()
+        records = kept(records, f"{kind}-records")
+        return records, first_valid_new(records, stored, kind)
+    records = {
+        "inspection": lambda: inspection_records_raw(rows, stored, layout),
+        "ncr": lambda: ncr_records_raw(rows, stored, inspections, layout),
+        "maintenance": lambda: maintenance_records_raw(rows, stored, layout),
+    }[kind]()
+    records = kept(records, f"{kind}-records")
+    return records, raw_new(records, kind)
+
+
 # ---------------------------------------------------------------- summaries
 
 def load_summary(records: DataFrame, max_errors: int = 10) -> DataFrame:
@@ -396,16 +433,3 @@ def rejects(records: DataFrame) -> DataFrame:
     kept = F.when(F.col("error").isNotNull(), F.array(F.struct(*cols)))
     return records.select(F.inline(kept))
 
-
-@dataclass
-class Load:
-    """What one load of a record kind produced."""
-
-    kind: str
-    records: DataFrame
-    new_facts: DataFrame
-    summary: DataFrame
-
-    @property
-    def rejects(self) -> DataFrame:
-        return rejects(self.records)

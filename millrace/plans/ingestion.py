@@ -1,16 +1,17 @@
 """Whole ingestion jobs: CSV drops, extracted documents and mixed path lists.
 
 Each job is one Spark plan per record kind over all files of the batch, not a
-loop over files. The order of effects makes a replay harmless:
+loop over files. The order of effects makes a rerun and a replay harmless:
 
-1. register documents (new checksums only),
-2. classify the rows, materialise them, then append only new facts
+1. decide what becomes of each file, log it, then register new documents; a file that
+   comes again is not decided anew, even if the registry has changed since,
+2. classify the rows of the batch's files, write them once, then append only new facts
    (inspections first, so NCR links see them),
-3. append rejects and audit runs (run ids hash batch, path and stage),
+3. append rejects and audit runs to the batch's own folders,
 4. write the receipts and return a DataFrame over what was written.
 
-Materialisation uses ``checkpoint()``, which writes to the session's shared
-checkpoint folder; a lost executor recomputes from there, not from the start.
+Intermediate results are written as Parquet to the session's shared folder; later
+steps read the columns they need, and a lost executor recomputes from there.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from ..catalog import FACT_TABLE, Store
 from ..functions import iso_date, ts_lit
 from ..operators import documents as D
 from ..operators import loaders as L
+from ..session import saved
 from ..sources.csv_files import read_csv_records
 from ..sources.listing import csv_document_type, file_kind, list_files, route_csv
 from ..sources.registry import REFUSED, record_runs, register_documents, registry_rows
@@ -55,22 +57,45 @@ def _facts(new: DataFrame, kind: str, batch: Batch) -> DataFrame:
     )
 
 
-def _append_runs(store: Store, runs: DataFrame) -> None:
-    """Append audit rows whose run id is not stored yet (a replayed batch adds none)."""
-    known = store.table("run_log").select(F.col("run_id").alias("_rid"))
-    store.append("run_log", runs.join(known, runs["run_id"] == known["_rid"], "left_anti"))
+def _append_runs(store: Store, runs: DataFrame, batch: Batch) -> None:
+    """Append audit rows; a replayed batch adds none. ``metadata`` names batch and path."""
+    store.append_batch("run_log", runs, batch.batch_id, ("run_id", "stage", "metadata"))
 
 
 def _write_receipts(store: Store, receipts: DataFrame, batch: Batch) -> DataFrame:
-    store.append_absent("receipts", receipts.withColumn("batch_id", F.lit(batch.batch_id)), ("batch_id", "file_path"))
-    return store.table("receipts").where(F.col("batch_id") == batch.batch_id).drop("batch_id")
+    store.append_batch("receipts", receipts, batch.batch_id, ("file_path",))
+    return store.batch("receipts", batch.batch_id).drop("batch_id")
 
 
 def _write_rejects(store: Store, records: DataFrame, batch: Batch) -> None:
-    store.append_absent(
-        "rejects", L.rejects(records).withColumn("batch_id", F.lit(batch.batch_id)),
-        ("batch_id", "file_path", "kind", "row_num"),
-    )
+    store.append_batch("rejects", L.rejects(records), batch.batch_id, ("file_path", "kind", "row_num"))
+
+
+def _register(store: Store, files: DataFrame, outcomes: DataFrame, source: str) -> None:
+    """Append the documents of the files that ``outcomes`` calls new, unless they are there."""
+    rows = registry_rows(files, outcomes, source)
+    known = store.table("doc_registry").select(F.col("id").alias("_known"))
+    store.append("doc_registry", rows.join(known, rows["id"] == known["_known"], "left_anti"))
+
+
+def decide_files(store: Store, files: DataFrame, order: Column, batch: Batch) -> DataFrame:
+    """``file_path, outcome, document_id`` of every file, and the new documents registered.
+
+    A file seen before under the same path with the same bytes keeps its outcome. Others
+    are decided by :func:`register_documents` and logged before the registry changes, so a
+    run that stops in between is finished by the next one with the same outcomes.
+    """
+    known = store.table("file_decisions").select("file_path", "checksum", "outcome", "document_id")
+    logged = saved(known.join(files.select("file_path", "checksum"), ["file_path", "checksum"], "left_semi"), "logged")
+    fresh = files
+    if not logged.isEmpty():
+        _register(store, files, logged, "CSV")
+        fresh = files.join(logged.select("file_path"), "file_path", "left_anti")
+    decided = register_documents(fresh, store.table("doc_registry"), order).join(files.select("file_path", "checksum"), "file_path")
+    decided = saved(decided, "decided")
+    store.append_batch("file_decisions", decided, batch.batch_id, ("file_path",))
+    _register(store, files, decided, "CSV")
+    return logged.drop("checksum").unionByName(decided.drop("checksum"))
 
 
 # ---------------------------------------------------------------- CSV
@@ -93,46 +118,24 @@ def ingest_csv(store: Store, files: DataFrame, rows: dict[str, DataFrame], mode:
     ord_col = order if order is not None else F.struct(F.col("file_path"))
     max_errors = 10 if mode == "clean" else 5
 
-    outcomes = register_documents(files, store.table("doc_registry"), ord_col).checkpoint()
-    store.append("doc_registry", registry_rows(files, outcomes, "CSV"))
-
+    outcomes = decide_files(store, files, ord_col, batch)
     listed = files.select(
         "file_path", "filename", ord_col.alias("_ord"), route_csv("filename").alias("kind"),
         *(["header"] if "header" in files.columns else []),
     )
-    f = listed.join(outcomes, "file_path", "left").checkpoint()
+    f = saved(listed.join(outcomes, "file_path", "left"), "files")
     loadable = f.where(F.col("kind").isNotNull() & (F.col("outcome") != REFUSED))
     layout = f.select("file_path", "header") if "header" in f.columns else None
 
     summaries = []
     for kind in KINDS:
         targets = loadable.where(F.col("kind") == kind).select("file_path", "document_id", F.col("_ord").alias("_order"))
-        stored = store.table(FACT_TABLE[kind])
-        if mode == "clean":
-            # Rows are classified where they are read and joined to their
-            # files after: the cleaning is a narrow projection that keeps the
-            # input's parallelism, while the join's shuffle output may be
-            # coalesced into few partitions because it is small in bytes.
-            if kind == "inspection":
-                records = L.inspection_records(rows[kind])
-            elif kind == "ncr":
-                records = L.ncr_records(rows[kind], store.table("inspection_facts"))
-            else:
-                records = L.maintenance_records(rows[kind])
-            records = records.drop(*L.CARRY).join(targets, "file_path", "inner").checkpoint()
-            new = L.first_valid_new(records, stored, kind)
-        else:
-            kind_rows = rows[kind].join(targets, "file_path", "inner")
-            if kind == "inspection":
-                records = L.inspection_records_raw(kind_rows, stored, layout)
-            elif kind == "ncr":
-                records = L.ncr_records_raw(kind_rows, stored, store.table("inspection_facts"), layout)
-            else:
-                records = L.maintenance_records_raw(kind_rows, stored, layout)
-            records = records.checkpoint()
-            new = L.raw_new(records, kind)
-        new = _facts(new, kind, batch).checkpoint()
-        store.append(FACT_TABLE[kind], new)
+        # Rows of other files go before any cleaning. The list of files is small and was
+        # just written, so Spark knows its size and can broadcast it: the rows then stay
+        # where they were read, and the cleaning keeps the scan's parallelism.
+        records, new = L.load(kind, mode, rows[kind].join(targets, "file_path"), store.table(FACT_TABLE[kind]),
+                              store.table("inspection_facts"), layout)
+        store.append(FACT_TABLE[kind], _facts(new, kind, batch))
         _write_rejects(store, records, batch)
         summaries.append(L.load_summary(records, max_errors))
 
@@ -154,7 +157,8 @@ def ingest_csv(store: Store, files: DataFrame, rows: dict[str, DataFrame], mode:
         F.when(refused | unrouted, zero).otherwise(F.coalesce("rows_failed", zero)).alias("rows_failed"),
         F.when(refused, F.lit(REFUSED_ERROR)).when(unrouted, F.lit(UNROUTED_ERROR)).otherwise(F.col("_error")).alias("error"),
         F.col("kind"), F.col("outcome"),
-    ).checkpoint()
+    )
+    receipts = saved(receipts, "receipts")
 
     receive = receipts.select(
         "file_path", "document_id",
@@ -173,7 +177,7 @@ def ingest_csv(store: Store, files: DataFrame, rows: dict[str, DataFrame], mode:
         .unionByName(record_runs(parse, batch.batch_id, "PARSE_CSV", batch.at))
         .unionByName(record_runs(persist, batch.batch_id, "PERSIST", batch.at))
     )
-    _append_runs(store, runs)
+    _append_runs(store, runs, batch)
 
     out = receipts.select(
         "file_path",
@@ -193,9 +197,9 @@ def ingest_csv_folders(spark: SparkSession, store: Store, folders: list[str], mo
     recursion): list and hash them, read their records by header, then
     :func:`ingest_csv` in path order. Returns one receipt per file."""
     files = list_files(spark, folders, "*.csv")
-    files = files.where(F.col("filename").endswith(".csv")).checkpoint()
+    files = saved(files.where(F.col("filename").endswith(".csv")), "listing")
     columns = tuple(dict.fromkeys(c for k in KINDS for c in L.CSV_COLUMNS[k]))
-    records = read_csv_records(spark, folders, columns).checkpoint()
+    records = saved(read_csv_records(spark, folders, columns), "csv-records")
     rows = {k: records.select("file_path", "row_num", *L.CSV_COLUMNS[k]) for k in KINDS}
     return ingest_csv(store, files, rows, mode, batch=batch)
 
@@ -214,56 +218,56 @@ def ingest_documents(store: Store, docs: DataFrame, as_of, order: Column | None
     batch = batch or Batch()
     ord_col = order if order is not None else F.struct(F.col("file_path"))
     opened = ts_lit(as_of)
-    base = docs.select(
-        "*", ord_col.alias("_ord"),
-        D.document_type().alias("_type"),
+    # Every text is gated and classified once.
+    base = saved(docs.select(
+        "*", ord_col.alias("_ord"), D.document_type().alias("document_type"),
         (F.col("text").isNotNull() & (F.length("text") >= min_chars)).alias("_gate"),
-    )
-    passing = base.where(F.col("_gate") & F.col("_type").isNotNull())
-    outcomes = register_documents(passing, store.table("doc_registry"), ord_col, refuse_clashes=False).checkpoint()
-    store.append("doc_registry", registry_rows(passing, outcomes, "PDF"))
-    ids = outcomes.select(F.col("file_path").alias("_op"), F.col("document_id"))
+    ), "documents")
+    passing = base.where(F.col("_gate") & F.col("document_type").isNotNull())
+    outcomes = saved(register_documents(passing, store.table("doc_registry"), ord_col, refuse_clashes=False), "outcomes")
+    _register(store, passing, outcomes, "PDF")
+    ranked = outcomes.join(passing.select("file_path", "_ord"), "file_path").select(F.col("file_path").alias("_op"), "document_id", "_ord")
 
     results = []
     for kind in KINDS:
         if kind == "ncr":
-            rec = D.extract_ncrs(base, opened, min_chars)
+            rec = D.extract_ncrs(passing, opened, min_chars)
             err = D.ncr_record_error(rec)
         elif kind == "inspection":
-            rec = D.extract_inspections(base, min_chars)
+            rec = D.extract_inspections(passing, min_chars)
             err = D.inspection_record_error(rec)
         else:
-            rec = D.extract_maintenance(base, min_chars)
+            rec = D.extract_maintenance(passing, min_chars)
             err = D.maintenance_record_error(rec)
-        rec = rec.join(ids, rec["file_path"] == ids["_op"], "left").drop("_op")
-        rec = rec.join(base.select(F.col("file_path").alias("_bp"), "_ord"), F.col("file_path") == F.col("_bp")).drop("_bp")
-        rec = rec.withColumn("error", err)
-        typed = _document_facts(rec, kind).checkpoint()
-        key = L.KEY[kind]
-        valid = typed.where(F.col("error").isNull()).withColumn("row_num", F.lit(0).cast("long")).withColumnRenamed("_ord", "_order")
-        new = L.first_valid_new(valid, store.table(FACT_TABLE[kind]), kind)
-        store.append(FACT_TABLE[kind], _facts(new, kind, batch).checkpoint())
+        rec = rec.withColumn("error", err).join(ranked, F.col("file_path") == F.col("_op"), "left").drop("_op")
+        typed = _document_facts(rec, kind).withColumn("row_num", F.lit(0).cast("long")).withColumnRenamed("_ord", "_order")
+        typed = L.kept(typed, f"extracted-{kind}")
+        new = L.first_valid_new(typed, store.table(FACT_TABLE[kind]), kind)
+        store.append(FACT_TABLE[kind], _facts(new, kind, batch))
         results.append(typed.select("file_path", "document_id", F.lit(kind).alias("document_type"), "error"))
 
     extracted = results[0].unionByName(results[1]).unionByName(results[2])
     e = extracted.select(F.col("file_path").alias("_ep"), F.col("document_id").alias("_doc"),
                          F.col("document_type").alias("_dt"), F.col("error").alias("_err"))
-    j = base.select("file_path", "text", "extract_error", "_type", "_gate").join(
+    j = base.select(
+        "file_path", F.col("text").isNull().alias("_no_text"), "extract_error", F.col("document_type").alias("_type"), "_gate",
+    ).join(
         e, F.col("file_path") == F.col("_ep"), "left"
     )
     error = (
-        F.when(F.col("text").isNull(), F.coalesce(F.col("extract_error"), F.lit("No text extracted from PDF")))
+        F.when(F.col("_no_text"), F.coalesce(F.col("extract_error"), F.lit("No text extracted from PDF")))
         .when(~F.col("_gate"), F.lit(GATE_ERROR))
         .when(F.col("_type").isNull(), F.lit(UNTYPED_ERROR))
         .otherwise(F.col("_err"))
     )
-    before_registry = F.col("text").isNull() | ~F.col("_gate") | F.col("_type").isNull()
+    before_registry = F.col("_no_text") | ~F.col("_gate") | F.col("_type").isNull()
     receipts = j.select(
         "file_path",
         F.when(before_registry, F.lit(None).cast("string")).otherwise(F.col("_doc")).alias("document_id"),
         F.when(~before_registry, F.col("_dt")).alias("document_type"),
         error.alias("error"), before_registry.alias("_early"),
-    ).withColumn("success", F.col("error").isNull()).checkpoint()
+    ).withColumn("success", F.col("error").isNull())
+    receipts = saved(receipts, "receipts")
 
     runs_in = receipts.select(
         "file_path", "document_id", "_early",
@@ -276,7 +280,7 @@ def ingest_documents(store: Store, docs: DataFrame, as_of, order: Column | None
     runs = record_runs(runs_in.where(F.col("_early")), batch.batch_id, "RECEIVE", batch.at).unionByName(
         record_runs(runs_in.where(~F.col("_early")), batch.batch_id, "PERSIST", batch.at)
     )
-    _append_runs(store, runs)
+    _append_runs(store, runs, batch)
 
     out = receipts.select(
         "file_path", "success", "document_id", "document_type",
@@ -357,5 +361,5 @@ def ingest_paths(store: Store, paths: DataFrame, landing_files: DataFrame, doc_t
         F.when(err.isNotNull(), F.array(err)).alias("errors"),
         F.when(missing, err).otherwise(F.col("message")).alias("message"),
     )
-    store.append_absent("path_receipts", out.withColumn("batch_id", F.lit(batch.batch_id)), ("batch_id", "file_path"))
-    return store.table("path_receipts").where(F.col("batch_id") == batch.batch_id).select(*RECEIPT_COLUMNS)
+    store.append_batch("path_receipts", out, batch.batch_id, ("file_path",))
+    return store.batch("path_receipts", batch.batch_id).select(*RECEIPT_COLUMNS)

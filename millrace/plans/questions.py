@@ -13,8 +13,6 @@ rows first and join afterwards, so only the kept rows meet the registry.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -587,10 +585,3 @@ def documented_listings(registry: DataFrame, runs: DataFrame, inspections: DataF
         docs.unionByName(failed).unionByName(fails).unionByName(opens)
         .orderBy(listing_rank, F.col("at").desc(), F.col("key"))
     )
-
-
-def as_datetime(value) -> dt.datetime:
-    """Parse an ISO text to a naive datetime (a datetime passes through)."""
-    if isinstance(value, dt.datetime):
-        return value
-    return dt.datetime.fromisoformat(str(value))

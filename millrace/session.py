@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,6 +37,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/millrace-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder as Parquet and read back.
+
+    Later steps read only the columns they need, instead of recomputing all of them,
+    also after executors are lost.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured as the library expects (used by tests and tools)."""
     spark = (

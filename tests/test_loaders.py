@@ -130,6 +130,7 @@ def test_clean_load_matches_row_by_row(spark, request, where, kind, key, limit,
         records = L.ncr_records(rows_df, read_table(spark, folder, "inspection_facts"))
     else:
         records = L.maintenance_records(rows_df)
+    records = L.kept(records, "records")
     got_summary = {
         r.file_path: (r.rows_attempted, r.rows_succeeded, r.rows_failed, r.status, r.error)
         for r in L.load_summary(records).collect()
