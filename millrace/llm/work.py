@@ -12,17 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.session import new_work_dir
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a new table in the cluster's shared folder and read back.
-
-    Later steps read it instead of recomputing it, also after executors are lost.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from millrace.session import new_work_dir, saved
 
 
 def bucketed(df: DataFrame, key: str, label: str) -> DataFrame:
