@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from . import functions as fn
 from .catalog import FACT_TABLE, Store, layered_store, read_table, spread
 from .functions import ts_lit
+from .operators import constraints
 from .operators import documents as docs_op
 from .operators import loaders as loaders_op
 from .operators import normalize as norm_op
@@ -254,11 +255,9 @@ def _clean_records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landing row split into valid and rejected by the store's rules."""
-    parts = [
-        r.select("file_path", "row_num", "kind", F.col("error").isNull().alias("valid"), "error")
-        for r in _clean_records(spark, data_dir).values()
-    ]
+    """Every landing row with the rules of the store that it breaks."""
+    inspections = _t(spark, data_dir, "inspection_facts")
+    parts = [constraints.check_constraints(_rows(spark, data_dir, k), k, inspections) for k in constraints.RULES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -351,31 +350,6 @@ def route_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir, "landing_files").select("file_path", listing.route_csv("filename").alias("record_kind"))
 
 
-def file_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded SHA-256 digest of every landed file, with a shape check of the digest."""
-    return _all_files(spark, data_dir).select(
-        "file_path", F.lit("sha256").alias("algorithm"), "checksum",
-        F.coalesce(F.col("checksum").rlike(r"\A[0-9a-f]{64}\z"), F.lit(False)).alias("well_formed"),
-    )
-
-
-def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed CSV file: its header fields and the span of its numbered records."""
-    files = _t(spark, data_dir, "landing_files")
-    cols = ["file_path", "row_num"]
-    recs = (
-        _rows(spark, data_dir, "inspection").select(*cols)
-        .unionByName(_rows(spark, data_dir, "ncr").select(*cols))
-        .unionByName(_rows(spark, data_dir, "maintenance").select(*cols))
-        .groupBy(F.col("file_path").alias("_rp"))
-        .agg(F.count(F.lit(1)).alias("records"), F.min("row_num").alias("first_row"), F.max("row_num").alias("last_row"))
-    )
-    return files.join(recs, files["file_path"] == recs["_rp"], "left").select(
-        "file_path", F.split(F.coalesce("header", F.lit("")), ",").alias("fields"),
-        F.coalesce("records", F.lit(0)).cast("long").alias("records"), "first_row", "last_row",
-    )
-
-
 def pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extraction results per document: text or the reason it failed."""
     d = _t(spark, data_dir, "doc_texts")

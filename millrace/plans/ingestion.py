@@ -28,7 +28,7 @@ from ..functions import iso_date, ts_lit
 from ..operators import documents as D
 from ..operators import loaders as L
 from ..session import saved
-from ..sources.csv_files import read_csv_records
+from ..sources.csv_files import read_csv_records, widest
 from ..sources.listing import csv_document_type, file_kind, list_files, route_csv
 from ..sources.registry import REFUSED, record_runs, register_documents, registry_rows
 
@@ -199,7 +199,7 @@ def ingest_csv_folders(spark: SparkSession, store: Store, folders: list[str], mo
     files = list_files(spark, folders, "*.csv")
     files = saved(files.where(F.col("filename").endswith(".csv")), "listing")
     columns = tuple(dict.fromkeys(c for k in KINDS for c in L.CSV_COLUMNS[k]))
-    records = saved(read_csv_records(spark, folders, columns), "csv-records")
+    records = saved(read_csv_records(spark, folders, columns, width=widest(files)), "csv-records")
     rows = {k: records.select("file_path", "row_num", *L.CSV_COLUMNS[k]) for k in KINDS}
     return ingest_csv(store, files, rows, mode, batch=batch)
 

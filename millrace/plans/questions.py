@@ -22,11 +22,17 @@ from ..functions import date_lit, days_open, pct_half_even, pct_half_up, ts_lit
 FAILURE_TYPES = ("Breakdown", "Corrective")
 
 
+def linked(key: Column, row: Column) -> Column:
+    """``key`` for a left join. In place of NULL stands a value of the row's own that no id
+    has, or a shuffle would send all rows without a link to one task."""
+    return F.coalesce(key, F.concat(F.lit("\0"), row.cast("string")))
+
+
 def _filename(df: DataFrame, registry: DataFrame, key: str = "document_id",
               out: str = "document_filename") -> DataFrame:
     """Left join the registry's filename onto ``df`` by ``df[key] = registry.id``."""
     reg = registry.select(F.col("id").alias("_doc_id"), F.col("filename").alias(out))
-    return df.join(reg, df[key] == reg["_doc_id"], "left").drop("_doc_id")
+    return df.join(reg, linked(df[key], df[df.columns[0]]) == reg["_doc_id"], "left").drop("_doc_id")
 
 
 def _between(c: Column, lo, hi) -> Column:
@@ -161,10 +167,10 @@ def overdue_ncrs(ncrs: DataFrame, inspections: DataFrame, registry: DataFrame, a
     insp = inspections.select(
         F.col("inspection_id").alias("inspection_id"), F.col("inspection_date").alias("inspection_date")
     )
-    linked = rows.join(insp, rows["linked_inspection_id"] == insp["inspection_id"], "left")
-    return _filename(linked, registry).select(
+    found = rows.join(insp, linked(rows["linked_inspection_id"], rows["ncr_id"]) == insp["inspection_id"], "left")
+    return _filename(found, registry).select(
         *NCR_COLUMNS, "days_open", "inspection_id", "inspection_date", "document_filename"
-    ).orderBy(F.col("days_open").desc(), F.col("ncr_id"))
+    )
 
 
 # ---------------------------------------------------------------- Question 3
@@ -318,11 +324,11 @@ def evidence_chain(ncrs: DataFrame, inspections: DataFrame, registry: DataFrame,
 
     nd, idoc = doc("ncr_document"), doc("inspection_document")
     out = (
-        n.join(i, n["linked_inspection_id"] == i["inspection_id"], "left")
-        .join(nd, F.col("_ncr_doc") == nd["ncr_document_id"], "left")
-        .join(idoc, F.col("_insp_doc") == idoc["inspection_document_id"], "left")
+        n.join(i, linked(n["linked_inspection_id"], n["ncr_id"]) == i["inspection_id"], "left")
+        .join(nd, linked(F.col("_ncr_doc"), n["ncr_id"]) == nd["ncr_document_id"], "left")
+        .join(idoc, linked(F.col("_insp_doc"), n["ncr_id"]) == idoc["inspection_document_id"], "left")
     )
-    return out.select(*EVIDENCE_COLUMNS).orderBy("ncr_id")
+    return out.select(*EVIDENCE_COLUMNS)
 
 
 EVIDENCE_COLUMNS = (
@@ -341,7 +347,7 @@ def evidence_nested(ncrs: DataFrame, inspections: DataFrame, registry: DataFrame
     NULL struct, never a struct of NULLs; ``related_documents`` lists the
     inspection's document."""
     flat = evidence_chain(ncrs, inspections, registry, as_of, ncr_id)
-    linked = F.when(
+    inspection = F.when(
         F.col("inspection_id").isNotNull(),
         F.struct(
             "inspection_id", F.col("inspection_site").alias("site"), "inspection_date", "result",
@@ -366,7 +372,7 @@ def evidence_nested(ncrs: DataFrame, inspections: DataFrame, registry: DataFrame
                                "source:string,received_at:timestamp_ntz>>"))
     return flat.select(
         "ncr_id", "ncr_description", "severity", "status", "opened_at", "reviewed_at", "closed_at",
-        "days_open", linked.alias("linked_inspection"), doc("ncr_document").alias("ncr_document"),
+        "days_open", inspection.alias("linked_inspection"), doc("ncr_document").alias("ncr_document"),
         related.alias("related_documents"),
     )
 

@@ -52,6 +52,20 @@ def test_records_match_python_csv(spark):
     assert got == _python_records(folder)
 
 
+def test_wide_and_empty_files(spark, tmp_path):
+    names = [f"a much longer name of column {i}" for i in range(3000)] + ["inspection_id"]  # a header over 64 KiB
+    (tmp_path / "inspection_wide.csv").write_text(",".join(names) + "\n" + ",".join(map(str, range(3001))) + "\n")
+    (tmp_path / "inspection_narrow.csv").write_text('"two\nlines",inspection_id,inspection_id\nx,I-1,other\ny\n')
+    (tmp_path / "inspection_empty.csv").write_text("")
+    rows = {(os.path.basename(r.file_path), r.row_num): r for r in read_csv_records(spark, [str(tmp_path)], ("inspection_id",)).collect()}
+    assert {k: r.inspection_id for k, r in rows.items()} == {
+        ("inspection_wide.csv", 2): "3000", ("inspection_narrow.csv", 2): "I-1", ("inspection_narrow.csv", 3): None}
+    records = {(os.path.basename(r.file_path), r.row_num): r.record for r in read_csv_records(spark, [str(tmp_path)]).collect()}
+    assert records["inspection_narrow.csv", 2] == {"two\nlines": "x", "inspection_id": "I-1"}
+    assert records["inspection_narrow.csv", 3] == {"two\nlines": "y", "inspection_id": None}
+    assert records["inspection_wide.csv", 2] == dict(zip(names, map(str, range(3001))))
+
+
 def test_folder_ingested_twice_adds_only_audit_rows(spark):
     folder = tempfile.mkdtemp(prefix="csv-ingest-")
     _write(folder)

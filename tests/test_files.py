@@ -29,6 +29,18 @@ def test_digests_match_hashlib(spark):
     assert all(r.file_size_bytes == len(blobs[r.filename]) for r in listed)
 
 
+def test_files_of_any_size_get_a_digest(spark, monkeypatch):
+    monkeypatch.setattr(listing, "WHOLE", 20)  # larger files are read in chunks
+    monkeypatch.setattr(listing, "CHUNK", 7)
+    folder = tempfile.mkdtemp(prefix="files-test-")
+    blobs = {"empty.csv": b"", "small.csv": b"id,site\n1,x\n", "large é%.csv": b'"a\nb",site\r\n' + b"1,x\n" * 50}
+    for name, data in blobs.items():
+        _write(folder, name, data)
+    got = {r.filename: (r.checksum, r.header, r.file_size_bytes) for r in listing.list_files(spark, [folder]).collect()}
+    headers = {"empty.csv": "", "small.csv": "id,site", "large é%.csv": '"a\nb",site'}
+    assert got == {n: (hashlib.sha256(d).hexdigest(), headers[n], len(d)) for n, d in blobs.items()}
+
+
 def fake_pages(content: bytes) -> list[str]:
     """A stand-in extractor for the test: pages are split by form feeds;
     bytes that do not start with the made-up marker are a broken file."""
