@@ -161,6 +161,32 @@ class Store:
             return None
 
     def table(self, name: str) -> DataFrame:
+        """All rows of a table, revised ones in their latest state."""
+        rows, revised = self._first_written(name), self._revisions(name)
+        if revised is None:
+            return rows
+        key = KEYS[name]
+        latest = revised.groupBy(F.col(key).alias("_key")).agg(F.max("revision").alias("_last"))
+        latest = revised.join(latest, (F.col(key) == F.col("_key")) & (F.col("revision") == F.col("_last")))
+        kept = rows.join(revised.select(F.col(key).alias("_key")), F.col(key) == F.col("_key"), "left_anti")
+        return kept.unionByName(conform(latest, SCHEMAS[name]))
+
+    def _revisions(self, name: str) -> DataFrame | None:
+        try:
+            schema = T.StructType([*SCHEMAS[name].fields, T.StructField("revision", LONG)])
+            return self.spark.read.schema(schema).parquet(f"{self.path(name)}_revisions")
+        except AnalysisException:
+            return None
+
+    def revise(self, name: str, df: DataFrame) -> None:
+        """Replace the rows of ``df`` by their key. Nothing stored is touched: the new rows are
+        written beside it with a number one higher than the last revision's."""
+        stored = self._revisions(name)
+        last = stored.agg(F.max("revision")).first()[0] if stored is not None else None
+        path = f"{self.path(name)}_revisions/revision={(last or 0) + 1}"
+        conform(df, SCHEMAS[name]).write.mode("append").parquet(path)
+
+    def _first_written(self, name: str) -> DataFrame:
         parts = [p for p in (self._base(name), self._appended(name)) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], SCHEMAS[name])

@@ -21,7 +21,7 @@ from .operators import constraints
 from .operators import documents as docs_op
 from .operators import loaders as loaders_op
 from .operators import normalize as norm_op
-from .plans import health, ingestion
+from .plans import health, ingestion, lifecycle, scorecard
 from .plans import questions as q
 from .session import new_work_dir, saved
 from .sources import listing, registry
@@ -154,6 +154,30 @@ def browse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def site_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.site_scorecard(*[_t(spark, data_dir, n) for n in ("inspection_facts", "ncr_facts", "maintenance_facts")])
+
+
+def provenance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = {"inspections": "inspection_facts", "ncrs": "ncr_facts", "maintenance_events": "maintenance_facts"}
+    return scorecard.provenance_audit(
+        _t(spark, data_dir, "doc_registry"), _t(spark, data_dir, "run_log"), {c: _t(spark, data_dir, t) for c, t in facts.items()})
+
+
+# ---------------------------------------------------------------- later reports
+
+def ncr_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.ncr_history(_t(spark, data_dir, "ncr_facts"), _rows(spark, data_dir, "ncr"), _t(spark, data_dir, "landing_files"))
+
+
+def update_ncrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.update_ncrs(_store(spark, data_dir, "update-ncrs"), _rows(spark, data_dir, "ncr"), _t(spark, data_dir, "landing_files"))
+
+
+def relink_ncrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.relink_ncrs(_store(spark, data_dir, "relink-ncrs"), _rows(spark, data_dir, "ncr"))
+
+
 # ---------------------------------------------------------------- cleaning
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:

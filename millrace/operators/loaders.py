@@ -130,19 +130,23 @@ def inspection_records(rows: DataFrame) -> DataFrame:
     ).withColumn("kind", F.lit("inspection"))
 
 
-def ncr_records(rows: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Clean-mode classification of NCR rows; links resolve against ``inspections``."""
-    rows = with_file_order(rows)
-    missing = missing_fields(rows, NCR_REQUIRED)
-    n = normalize_ncrs(rows.withColumn("_missing", missing), keep=(*CARRY, "_missing"))
-    n = link_inspections(n, "linked_inspection_id", inspections)
+def checked_ncrs(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned NCR rows with the error that rejects each, if any; the inspection reference
+    is cleaned but not looked up. ``keep`` names columns to carry along as they are."""
+    n = normalize_ncrs(rows.withColumn("_missing", missing_fields(rows, NCR_REQUIRED)), keep=(*keep, "_missing"))
     pre = row_prefix()
     error = _first_error(
         (F.size("_missing") > 0, F.concat(pre, F.array_join("_missing", "; "))),
         (F.col("error").isNotNull(), F.concat(pre, F.col("error"))),
     )
+    return n.withColumn("error", error).drop("_missing")
+
+
+def ncr_records(rows: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Clean-mode classification of NCR rows; links resolve against ``inspections``."""
+    n = link_inspections(checked_ncrs(with_file_order(rows), CARRY), "linked_inspection_id", inspections)
     return n.withColumn("linked_inspection_id", F.col("linked_inspection_id_linked")).select(
-        "file_path", "row_num", *CARRY, *NCR_FACT_COLUMNS, error.alias("error")
+        "file_path", "row_num", *CARRY, *NCR_FACT_COLUMNS, "error"
     ).withColumn("kind", F.lit("ncr"))
 
 

@@ -13,4 +13,3 @@ FROM ncr_facts n
 LEFT JOIN inspection_facts i ON i.inspection_id = n.linked_inspection_id
 LEFT JOIN doc_registry nd ON nd.id = n.document_id
 LEFT JOIN doc_registry idoc ON idoc.id = i.document_id
-ORDER BY n.ncr_id

@@ -10,4 +10,3 @@ FROM aged a
 LEFT JOIN inspection_facts i ON i.inspection_id = a.linked_inspection_id
 LEFT JOIN doc_registry d ON d.id = a.document_id
 WHERE a.days_open > 30
-ORDER BY a.days_open DESC, a.ncr_id
