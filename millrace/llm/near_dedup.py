@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.words import mix, shingle_sets
+from millrace.llm.words import mix, portions, shingle_sets
 from millrace.llm.work import components, keep_rows, saved
 
 #: Sketches compared with each other in one group of one task.
@@ -30,8 +30,6 @@ BLOCK = 2048
 BROADCAST_KEYS = 1_000_000
 #: Shingles in a half that alone make too common a signature.
 FEW = 3
-#: Texts hashed at once.
-BATCH = 500
 
 
 def _bands(largest: int, percent: int) -> np.ndarray:
@@ -126,8 +124,8 @@ def _sign(width: int, percent: int):
     costs one row per batch however many sets have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, BATCH):
-                h, at = shingle_sets(whole.column(0).slice(start, BATCH), width)
+            for start, n in portions(whole.column(0)):
+                h, at = shingle_sets(whole.column(0).slice(start, n), width)
                 keys = _set_keys(h, at)
                 _, once = np.unique(keys, return_index=True)
                 again = np.ones(len(keys), bool)
@@ -182,8 +180,8 @@ def _sets(width: int):
     """Each text's size of set, set key and sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, BATCH):
-                part = whole.slice(start, BATCH)
+            for start, n in portions(whole.column(1)):
+                part = whole.slice(start, n)
                 h, at = shingle_sets(part.column(1), width)
                 columns = [part.column(0), part.column(2), pa.array(np.diff(at)), pa.array(_set_keys(h, at).view(np.int64)), sketches(h, at)]
                 yield pa.record_batch(columns, names=["doc_id", "mark", "n_shingles", "key", "sketch"])
@@ -230,8 +228,8 @@ def _link(width: int, percent: int):
     """Keeps the pairs of texts that link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, BATCH):
-                part = whole.slice(start, BATCH)
+            for start, n in portions(whole.column("text_a"), whole.column("text_b")):
+                part = whole.slice(start, n)
                 (g, at), (h, to) = (shingle_sets(part.column(c), width) for c in ("text_a", "text_b"))
                 both = np.array([len(np.intersect1d(g[at[i]:at[i + 1]], h[to[i]:to[i + 1]], True)) for i in range(part.num_rows)], np.int64)
                 keep = 100 * both >= percent * (np.diff(at) + np.diff(to) - both)

@@ -7,10 +7,14 @@ over the whole batch's bytes at once: no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Bytes of text that are hashed at once.
+PORTION = 1 << 19
 _ODD = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -53,6 +57,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
+def portions(*texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and number of neighbouring rows whose texts come to about ``PORTION`` bytes, at
+    least one row each, so that what is made of them at once stays small."""
+    size = sum(pc.fill_null(pc.binary_length(t), 0).to_numpy(zero_copy_only=False).astype(np.int64) for t in texts)
+    cuts = np.flatnonzero(np.diff(np.cumsum(size) // PORTION)) + 1
+    edges = [0, *cuts.tolist(), len(size)]
+    return ((a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, in order, and each text's first word (one more
     entry than texts). Words never cross texts."""

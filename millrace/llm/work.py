@@ -65,14 +65,15 @@ def keep_rows(docs: DataFrame, key: str, mark: Column, found: DataFrame) -> Data
     interchangeable: one of them stays if any is kept.
     """
     special = saved(
-        found.groupBy("doc_id", "mark").agg(F.max("kept").alias("_stays"), F.count("*").alias("same"))
-        .where("NOT _stays OR same > 1").select(F.col("doc_id").alias("_id"), F.col("mark").alias("_of"), "_stays"),
+        found.groupBy("doc_id", "mark").agg(F.max("kept").alias("stays"), F.count("*").alias("same"))
+        .where("NOT stays OR same > 1").select(F.col("doc_id").alias("of"), F.col("mark").alias("of_mark"), "stays"),
         "dropped",
     )
-    tagged = docs.withColumn("_mark", mark).join(
-        special, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_of")), "left")
-    single = tagged.where("_of IS NULL").select(docs.columns)
-    return single.unionByName(tagged.where("_stays").dropDuplicates(["_id", "_of"]).select(docs.columns))
+    # Each row is kept whole in one column, so its own columns may have any names.
+    tagged = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), mark.alias("mark")).join(
+        special, F.col("id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark")), "left")
+    single = tagged.where("of_mark IS NULL").select("row.*")
+    return single.unionByName(tagged.where("stays").dropDuplicates(["of", "of_mark"]).select("row.*"))
 
 
 def running_totals(df: DataFrame, group: str, order: list[str], amount: str, name: str) -> DataFrame:
