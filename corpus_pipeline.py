@@ -17,11 +17,11 @@ from millrace.llm.work import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go. The language
-    found takes the place of a missing label."""
+    """Documents whose language can be told: texts without a letter go. The language found
+    takes the place of a missing label; without any label to learn from it stays null."""
     label = language_id.fit(docs)
-    told = docs.withColumn("_p", label(docs.text)).where("_p.lang_pred <> 'und'")
-    return told.withColumn("lang", F.coalesce("lang", "_p.lang_pred")).select(docs.columns)
+    found = F.nullif(label(docs.text)["lang_pred"], F.lit("und"))
+    return docs.where(docs.text.rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", found))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
