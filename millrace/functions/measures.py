@@ -50,6 +50,17 @@ def pct_half_up(part: Column, total: Column) -> Column:
     return F.when(t != 0, _as_pct(_idiv(p * 20000 + t, t * 2)))
 
 
+def mean_half_up(total: Column, count: Column) -> Column:
+    """``total / count`` rounded half away from zero to 2 places, as decimal(10,2).
+
+    ``total`` has at most 2 places, so whole hundredths keep the rounding exact. NULL when
+    ``count`` is 0.
+    """
+    n = count.cast("long")
+    mean = _as_pct(_idiv((F.abs(total) * 100).cast("long") * 2 + n, n * 2))
+    return F.when(n != 0, F.when(total < 0, -mean).otherwise(mean))
+
+
 def pct_half_even(part: Column, total: Column) -> Column:
     """``part * 100 / total`` rounded half to even to 2 places; 0 when ``total`` is 0."""
     p = part.cast("long") * 10000

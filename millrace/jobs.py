@@ -21,7 +21,7 @@ from .operators import constraints
 from .operators import documents as docs_op
 from .operators import loaders as loaders_op
 from .operators import normalize as norm_op
-from .plans import health, ingestion, lifecycle, scorecard
+from .plans import conflicts, health, ingestion, lifecycle, outcomes, scorecard
 from .plans import questions as q
 from .session import new_work_dir, saved
 from .sources import listing, registry
@@ -164,8 +164,28 @@ def provenance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "doc_registry"), _t(spark, data_dir, "run_log"), {c: _t(spark, data_dir, t) for c, t in facts.items()})
 
 
+def failure_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.failure_followup(_t(spark, data_dir, "inspection_facts"), _t(spark, data_dir, "ncr_facts"))
+
+
+def ncr_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.ncr_recurrence(_t(spark, data_dir, "ncr_facts"), _t(spark, data_dir, "inspection_facts"))
+
+
+def machine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.machine_reliability(_t(spark, data_dir, "maintenance_facts"))
+
+
 # ---------------------------------------------------------------- later reports
 
+def spec_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conflicts.spec_conformance(_rows(spark, data_dir, "inspection"))
+
+
+def inspection_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conflicts.inspection_conflicts(_rows(spark, data_dir, "inspection"), _t(spark, data_dir, "inspection_facts"))
+
+
 def ncr_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.ncr_history(_t(spark, data_dir, "ncr_facts"), _rows(spark, data_dir, "ncr"), _t(spark, data_dir, "landing_files"))
 
@@ -295,6 +315,16 @@ def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.rejects_by_reason(load_rejects(spark, data_dir))
 
 
+def lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that no landing row brought into the store, with their first error."""
+    records = {
+        "inspection": loaders_op.inspection_records(_rows(spark, data_dir, "inspection")),
+        "ncr": loaders_op.checked_ncrs(_rows(spark, data_dir, "ncr")),
+        "maintenance": loaders_op.maintenance_records(_rows(spark, data_dir, "maintenance")),
+    }
+    return health.lost_records(records, {k: _t(spark, data_dir, FACT_TABLE[k]) for k in records})
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kind and month of arrival, landing rows dated over two months before their file arrived."""
     return health.late_arrivals(

@@ -111,11 +111,12 @@ def _first_error(*checks: tuple[Column, Column]) -> Column:
 
 # ---------------------------------------------------------------- clean mode
 
-def inspection_records(rows: DataFrame) -> DataFrame:
-    """Clean-mode classification of inspection rows: typed values and the row's error."""
+def inspection_records(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean-mode classification of inspection rows: typed values and the row's error.
+    ``keep`` names columns to carry along as they are."""
     rows = with_file_order(rows)
     missing = missing_fields(rows, INSPECTION_REQUIRED)
-    n = normalize_inspections(rows.withColumn("_missing", missing), keep=(*CARRY, "_missing"))
+    n = normalize_inspections(rows.withColumn("_missing", missing), keep=(*CARRY, *keep, "_missing"))
     pre = row_prefix()
     error = _first_error(
         (F.size("_missing") > 0, F.concat(pre, F.array_join("_missing", "; "))),
@@ -126,7 +127,7 @@ def inspection_records(rows: DataFrame) -> DataFrame:
         (~fits(F.col("spec_max"), 10, 4), F.concat(pre, F.lit(NUMERIC_OVERFLOW))),
     )
     return n.select(
-        "file_path", "row_num", *CARRY, *INSPECTION_FACT_COLUMNS, error.alias("error")
+        "file_path", "row_num", *CARRY, *keep, *INSPECTION_FACT_COLUMNS, error.alias("error")
     ).withColumn("kind", F.lit("inspection"))
 
 
