@@ -171,8 +171,9 @@ def mixed(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str
     """The mix as documents: every row of which words are taken, with those words as its
     text, repeated as often as the mix repeats them; other columns stay as they are. Rows
     equal in key and text count as one row that holds the words taken of each."""
-    runs = plan(docs, text, key, source).where("taken > 0").groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_of")).agg(
-        F.array_sort(F.flatten(F.collect_list("runs"))).alias("_runs"))
-    once = docs.withColumn("_mark", F.xxhash64(text)).dropDuplicates([key, "_mark"])
-    found = once.join(runs, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_of")))
-    return found.withColumn(text, taken_text(F.col(text), F.col("_runs"))).select(docs.columns)
+    runs = plan(docs, text, key, source).where("taken > 0").groupBy(F.col("doc_id").alias("of"), F.col("mark").alias("of_mark")).agg(
+        F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"))
+    # Each row is kept whole in one column, so its own columns may have any names.
+    once = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("mark")).dropDuplicates(["id", "mark"])
+    found = once.join(runs, F.col("id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark")))
+    return found.select(F.col("row").withField(text, taken_text(F.col("row")[text], F.col("runs"))).alias("row")).select("row.*")

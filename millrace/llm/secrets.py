@@ -32,7 +32,7 @@ RULES = (
     Rule("access", "AKIA[A-Z0-9]+", 0, 20),
     # A run of at least 24: runs are found whole, so this drops the same ones as measuring them.
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", base=False),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", base=False),
 )
 
 
@@ -73,7 +73,9 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
 
 def _spans(text: Column, rule: Rule) -> Column:
     """All matches of a rule as ``start, end, kind``, in code points. The text between
-    matches tells where each one starts."""
+    matches tells where each one starts.
+
+    Lists grow by copying, so n matches are placed in about sqrt(n) parts of that many."""
     regex = F.lit(rule.pattern)
     whole = F.regexp_extract_all(text, regex, F.lit(0))
     part = F.regexp_extract_all(text, regex, F.lit(rule.group))
@@ -88,7 +90,20 @@ def _spans(text: Column, rule: Rule) -> Column:
             (start + F.coalesce(row["size"], F.lit(0))).alias("at"),
             F.when(row["part"] >= rule.least, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
-    return F.aggregate(rows, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda acc: acc["spans"])
+    def length(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), lambda n, row: n + row["gap"] + F.coalesce(row["size"], F.lit(0)))
+
+    def cut(rows: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(rows))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(rows), width), lambda i: F.slice(rows, i, width))
+
+    def placed(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.array(F.lit(0)), lambda at, part: F.concat(at, F.array(F.element_at(at, -1) + length(part))))
+        return F.flatten(F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), lambda part, at: F.aggregate(
+            part, F.struct(at.alias("at"), empty.alias("spans")), step, lambda acc: acc["spans"])))
+
+    # A lambda's argument is computed once, an expression inside it for every element.
+    return F.transform(F.transform(F.array(rows), cut), placed)[0]
 
 
 def scan(docs: DataFrame, text: str = "text", key: str = "doc_id", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -111,11 +126,11 @@ def scan(docs: DataFrame, text: str = "text", key: str = "doc_id", rules: tuple[
         return every
 
     candidates = held.select("_id", "_mark", *[met(q).alias(f"_has_{k}") for k, q in queries.items()]).where(" OR ".join(f"_has_{k}" for k in queries))
-    joined = docs.withColumn("_text_mark", F.xxhash64(text)).join(
-        candidates, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_text_mark") == F.col("_mark")), "left")
+    # Columns are named by their table, since ``docs`` may have some of the same name.
+    joined = docs.join(candidates, docs[key].eqNullSafe(candidates["_id"]) & (F.xxhash64(docs[text]) == candidates["_mark"]), "left")
     order = F.array(*[F.lit(r.kind) for r in rules])
     none = F.expr("cast(array() AS array<struct<start: int, end: int, kind: string>>)")
-    found = [F.when(F.col(f"_has_{r.kind}") if r.kind in queries else F.col(text).rlike(r.pattern), _spans(F.col(text), r)).otherwise(none) for r in rules]
+    found = [F.when(candidates[f"_has_{r.kind}"] if r.kind in queries else docs[text].rlike(r.pattern), _spans(docs[text], r)).otherwise(none) for r in rules]
     ranked = F.array_sort(F.transform(F.concat(*found), lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return joined.select(*[docs[c] for c in docs.columns if c != "spans"], F.transform(ranked, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
 
