@@ -44,7 +44,9 @@ def test_mixed_texts_hold_the_words_taken(spark):
     taken = {}
     for r in mixing.plan(docs).collect():
         taken[r.doc_id] = taken.get(r.doc_id, 0) + r.taken
+    docs = docs.selectExpr("*", "'kept' AS _mark", "'kept' AS _runs", "'kept' AS id")
     out = mixing.mixed(docs)
+    assert out.where("_mark = 'kept' AND _runs = 'kept' AND id = 'kept'").count() == out.count() > 0
     texts = {r[0]: r[1] for r in corpus()}
     found = {}
     for r in out.collect():
