@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from millrace.llm import near_dedup
@@ -83,3 +84,25 @@ def test_groups_match_comparing_all_pairs(spark, monkeypatch, width, percent, bl
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert copies(none).count() == similar_groups(none).count() == drop_copies(none).count() == drop_similar(none).count() == 0
+
+
+def test_signatures_meet_for_links_and_hardly_otherwise():
+    rng = np.random.default_rng(3)
+    sets, linked = [], []
+    for n in [*range(2, 60), *rng.integers(60, 700, 1500)]:
+        a = rng.integers(0, 2**63, n, np.uint64)
+        # A twin with as many shingles dropped and added as a link allows.
+        differ = 20 * 2 * n // 180
+        drop = int(rng.integers(0, differ // 2 + 1))
+        b = np.concatenate([a[drop:], rng.integers(0, 2**63, drop, np.uint64)])
+        linked.append(drop > 0 and 100 * (n - drop) >= 80 * (n + drop))
+        sets += [np.sort(a), np.sort(b)]
+    at = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    sig, owner = near_dedup.signatures(np.concatenate(sets), at, 80)
+    held = {}
+    for s, o in zip(sig.tolist(), owner.tolist()):
+        held.setdefault(s, set()).add(o)
+    met = {(min(x, y), max(x, y)) for group in held.values() if len(group) > 1 for x in group for y in group if x != y}
+    assert all((2 * i, 2 * i + 1) in met for i, link in enumerate(linked) if link)
+    unrelated = {p for p in met if p[0] // 2 != p[1] // 2}
+    assert len(unrelated) < len(sets) / 20
