@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.catalog import read_table
 from millrace.enums import NCR_STATUS_SYNONYMS, RESULT_SYNONYMS, SEVERITY_SYNONYMS
 from millrace.operators import loaders as L
+from millrace.operators.normalize import link_inspections
 from millrace.sources import registry as R
 
 from . import pyref
@@ -231,3 +232,15 @@ def test_a_raw_row_without_a_result_fails(spark):
     rows = spark.createDataFrame([("/a.csv", 2, *columns.values())], schema)
     stored = spark.createDataFrame([], "inspection_id string")
     assert "inspection_result" in L.inspection_records_raw(rows, stored).first().error
+
+
+def test_rows_without_a_link_spread_over_tasks(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = own.range(400).selectExpr("'a.csv' AS file_path", "id AS row_num", "if(id = 7, 'I7', NULL) AS ref")
+    linked = link_inspections(rows, "ref", own.createDataFrame([("I7",), ("I8",)], "inspection_id string"))
+    found = linked.select("row_num", "ref_linked", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 400 and [r.row_num for r in found if r.ref_linked] == [7]
+    tasks = [r.task for r in found]
+    assert max(tasks.count(t) for t in tasks) < 200
