@@ -96,3 +96,12 @@ def test_ranking_many_folders_keeps_every_row(spark):
     w = Window.partitionBy("folder").orderBy("file_path")
     got = scan_folder(files).withColumn("want", F.row_number().over(w))
     assert got.agg(F.count("*"), F.sum((F.col("position") == F.col("want")).cast("int")), F.count_distinct("filename")).first()[:] == (500_000,) * 3
+
+
+def test_files_without_a_byte_are_listed_once(spark, tmp_path):
+    for i in range(30):
+        (tmp_path / f"part={i} é%").mkdir()
+        (tmp_path / f"part={i} é%" / "a b.csv").write_text("" if i % 10 == 3 else "x\n1\n")
+    found = listing.list_files(spark, [f"file://{tmp_path}/*"], "*.csv").collect()
+    assert len({r.file_path for r in found}) == len(found) == 30
+    assert sorted(r.file_path.split("part=")[1] for r in found if r.file_size_bytes == 0) == [f"{i} é%/a b.csv" for i in (13, 23, 3)]
