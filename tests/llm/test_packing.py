@@ -24,6 +24,16 @@ def test_patterns_serve_the_demand_with_little_room_left():
     assert packing.patterns(np.zeros(8, int)) == []
 
 
+@pytest.mark.skipif(not os.path.exists(PATH), reason="no tokenizer file")
+def test_forms_of_a_word_are_encoded_once(monkeypatch):
+    words, sent = packing._Words(PATH), []
+    monkeypatch.setattr(words, "_runs", lambda some: sent.extend(some) or words._each(some))
+    for text in ("Word, word. Word word", "H\u0331a, \u0130. \u0958. It's, a.. b,, <|ENDOFTEXT|>, 漢. É. É, , ."):
+        want = np.array(words.encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert words.ids(text) == want
+    assert sent.count("word") == 1 and not {"Word", "word,", "word.", "Word,"} & {*sent}
+
+
 @pytest.mark.skipif(not os.path.exists(PATH), reason="no tokenizer file")
 def test_every_id_lies_in_one_piece(spark):
     from tokenizers import Tokenizer
