@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from millrace.llm import suffix_tree
 
 
@@ -76,7 +78,21 @@ def test_scores_match_a_plain_tree(spark, monkeypatch):
     assert {len(c) for c in tree} >= {0, 1, 2}
     want = [sum(math.log10(spread(tuple(t[max(0, i - suffix_tree.DEPTH):i]))[w]) for i, w in enumerate(t)) for t in tokens]
     docs = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean").repartition(4)
-    for common in (suffix_tree.COMMON, 5):
+    for common, most in (suffix_tree.COMMON, suffix_tree.LIST), (5, 7):
         monkeypatch.setattr(suffix_tree, "COMMON", common)
+        monkeypatch.setattr(suffix_tree, "LIST", most)
         got = sorted((r.doc_id, r.score) for r in suffix_tree.scores(docs).collect())
         assert all(abs(s - want[i]) < 1e-6 for i, s in got) and len(got) == len(want)
+
+
+def test_parts_of_common_sequences_and_of_those_in_one_text(spark):
+    texts = ["every text says this", None, ""] * 200 + [" ".join([f"only{i} here{i} twice{i}"] * 30) for i in range(30)]
+    tokens, starts = suffix_tree._tokens(pa.array(texts))
+    found = [(h.view("int64"), whole) for h, whole in suffix_tree._sequences(tokens, starts, suffix_tree.DEPTH + 1)]
+    want, levels = set(), []
+    for level, ((short, _), (h, whole)) in enumerate(zip(found, found[1:])):
+        want |= {(level, int(h[i]), int(short[i - 1]), int(short[i])) for i in whole.nonzero()[0]}
+        levels.append(spark.createDataFrame([(int(x),) for x in {*h[whole]}], "h long"))
+    train = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    got = suffix_tree._split(train, levels, [suffix_tree._marks(level) for level in levels]).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
