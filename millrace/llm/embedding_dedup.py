Close vectors of op1_embedding_near_dedup: send each vector once a pass

Symptom: On 5 times the vectors, CPU seconds rose from 9.8 to 111, a growth to the power 1.47.
Evidence: Most of it was Python time in the stage that compares neighbours. It got every vector twice a pass, 1.4 million rows in groups of 128, and turned each into a Python list before comparing.
Fix: A group is now a stretch of 1,024 vectors in the order, plus the first window of the next, and compares the same windows as before. Vectors are read from Arrow's buffer without lists.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 643 -> 465 s, shuffle 1.03 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 139 -> 105 MB; at 6 GB of input CPU 3554 -> 1216 s, shuffle 14.24 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 338 -> 203 MB; with hot keys, at 0.6 GB of input CPU 535 -> 422 s, shuffle 0.61 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 139 -> 103 MB.

@@ -17,6 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from millrace.llm.work import components, running_totals, saved
 
 #: Neighbours compared on either side, at least.
 WINDOW = 64
-#: Vectors compared with each other in one group of one task.
+#: Vectors in one group of one task; a multiple of ``WINDOW``.
 BLOCK = 1024
 #: Passes that measure how crowded the labels are.
 TRIALS = 3
@@ -45,11 +46,39 @@ def passes(shared: np.ndarray, cosine: float, missed: float = 0.001) -> int:
     return high
 
 
-def _units(column: pa.Array) -> np.ndarray:
-    vectors = np.array(column.to_pylist(), float)
+def _units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one size, without nulls, scaled to length 1."""
+    vectors = np.asarray(pc.list_flatten(column)).reshape(len(column), -1)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _ties(row: np.ndarray, near: np.ndarray) -> pa.Table:
+    """Links that tie all rows which ``near`` connects."""
+    group, links = np.arange(len(row)), []
+    for i in np.flatnonzero(near.any(axis=1)):
+        for g in np.unique(group[near[i]]):
+            if g != group[i]:
+                links.append((row[i], row[np.flatnonzero(near[i] & (group == g))[0]]))
+                group[group == g] = group[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _compare_neighbours(cosine: float):
+    """Links within a stretch ``row, rank, v`` of an order: each window of it is compared
+    with itself and the next one."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("rank")
+        row, window, v = table.column("row").to_numpy(), table.column("rank").to_numpy() // WINDOW, _units(table.column("v"))
+        near = np.zeros((len(row), len(row)), bool)
+        for w in np.unique(window):
+            start, end, last = np.searchsorted(window, [w, w + 1, w + 2])
+            near[start:end, start:last] = v[start:end] @ v[start:last].T >= cosine
+        np.fill_diagonal(near, False)
+        return _ties(row, near)
+    return run
+
+
 def _compare(cosine: float, count: bool):
     """Within a group of rows ``row, v, side``: links that tie all linked rows, or how
     many links each row has. Rows of side 1 are compared with those of side 0 only."""
@@ -62,14 +91,7 @@ def _compare(cosine: float, count: bool):
                 near &= side[:, None] != side
             return pa.table({"a": row, "b": near.sum(axis=1)})
         near &= (side == 0)[:, None]
-        group, links = np.arange(len(row)), []
-        for i in np.flatnonzero(near.any(axis=1)):
-            for g in np.unique(group[near[i]]):
-                if g != group[i]:
-                    links.append((row[i], row[np.flatnonzero(near[i] & (group == g))[0]]))
-                    group[group == g] = group[i]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        return _ties(row, near)
     return run
 
 
@@ -100,8 +122,9 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, seed: int = 11) ->
 
     def hashed(batches):
         for b in batches:
-            for size in sorted({len(x) for x in b.column("v")}):
-                some = b.filter(pa.array([len(x) == size for x in b.column("v")]))
+            sizes = pc.list_value_length(b.column("v"))
+            for size in sorted(sizes.unique().to_pylist()):
+                some = b.filter(pc.equal(sizes, size))
                 v, turns = _units(some.column("v")), some.column("turns").to_numpy()
                 for turn in range(turns.max()):
                     use = turns > turn
@@ -127,11 +150,10 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, seed: int = 11) ->
         .select("kind", F.coalesce("turns", F.lit(2)).alias("turns"), F.ceil(F.col("size") / BLOCK).alias("blocks"), (F.col("turns") * 2 * WINDOW >= F.col("size")).alias("whole")), "kinds")
     dealt = sound.join(kinds, "kind")
     ranked = running_totals(ordered(dealt.where("NOT coalesce(whole, false)")), "turn", ["order", "row"], "one", "rank")
-    # Each block of the order meets the next one.
-    block = F.expr(f"rank div {WINDOW}")
-    spots = F.explode(F.array(F.struct(block.alias("i"), F.lit(0).alias("side")), F.struct((block - 1).alias("i"), F.lit(1).alias("side"))))
-    spread = ranked.select("row", "turn", spots.alias("p")).select("row", "turn", "p.*").join(sound.select("row", "v"), "row")
-    links = spread.groupBy("turn", "i").applyInArrow(_compare(cosine, False), "a long, b long")
+    # The first window of a stretch also ends the stretch before, so that each meets the next one.
+    stretch = F.explode(F.array_distinct(F.array(F.expr(f"rank div {BLOCK}"), F.expr(f"greatest(rank - {WINDOW}, 0) div {BLOCK}"))))
+    spread = ranked.select("row", "turn", "rank", stretch.alias("i")).join(sound.select("row", "v"), "row")
+    links = spread.groupBy("turn", "i").applyInArrow(_compare_neighbours(cosine), "a long, b long")
     links = links.union(_all_pairs(dealt.where("whole"), "kind").applyInArrow(_compare(cosine, False), "a long, b long"))
     groups = saved(components(links).join(sound.select("row", "vec_id", "v"), F.col("node") == F.col("row")), "groups")
 
